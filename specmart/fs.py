@@ -90,3 +90,9 @@ def qualify(spark: SparkSession, path: str) -> str:
     """Fully qualified URI of ``path`` on its file system."""
     fs, p = _fs(spark, path)
     return fs.makeQualified(p).toString()
+
+
+def uuid_hex(n: int = 12) -> str:
+    """A short random name part for staging folders."""
+    import uuid
+    return uuid.uuid4().hex[:n]

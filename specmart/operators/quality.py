@@ -86,33 +86,39 @@ RESULT_COLUMNS = ["rule_id", "expectation", "column_name", "success", "element_c
                   "missing_count", "unexpected_count", "unexpected_percent"]
 
 
-def validate(df: DataFrame, rules: Sequence[Rule], group_cols: Sequence[str] = ()) -> DataFrame:
-    """One row per rule (per group when ``group_cols`` are given).
-
-    Counts come from a single aggregate. ``unexpected_percent`` is over all rows
-    for not-null rules and over non-NULL rows otherwise. Without rows, row
-    rules succeed with zero counts; type rules compare the column's Spark type.
-    """
+def rule_counts(df: DataFrame, rules: Sequence[Rule], group_cols: Sequence[str] = ()) -> DataFrame:
+    """Counts every rule needs, in one aggregate: ``_n`` rows, ``_m<id>`` NULLs and
+    ``_u<id>`` rows breaking a row-level rule (per group)."""
     aggs = [F.count(F.lit(1)).alias("_n")]
     for r in rules:
-        c = F.col(r.column) if r.column in df.columns else F.lit(None)
+        present = r.column in df.columns
+        c = F.col(r.column) if present else F.lit(None)
         aggs.append(F.count_if(c.isNull()).alias(f"_m{r.rule_id}"))
-        cond = r.breaks() if r.column in df.columns else None
+        cond = r.breaks() if present else None
         if cond is not None:
             aggs.append(F.count_if(cond).alias(f"_u{r.rule_id}"))
-    counted = df.groupBy(*group_cols).agg(*aggs)
+    return df.groupBy(*group_cols).agg(*aggs)
+
+
+def rule_results(counted: DataFrame, rules: Sequence[Rule], schema=None,
+                 group_cols: Sequence[str] = ()) -> DataFrame:
+    """Reshape ``rule_counts`` into one row per rule (per group).
+
+    Type rules compare the Spark type of the column in ``schema``.
+    """
     structs = []
     for r in rules:
         n = F.col("_n")
         missing = F.col(f"_m{r.rule_id}")
         if r.is_type_check:
-            present = r.column in df.columns
-            ok = present and df.schema[r.column].dataType == r.dtype
+            ok = schema is not None and r.column in schema.names \
+                and schema[r.column].dataType == r.dtype
             unexpected = F.lit(None).cast("long")
             success = F.lit(bool(ok))
             percent = F.lit(None).cast("double")
         else:
-            unexpected = F.col(f"_u{r.rule_id}") if r.column in df.columns else n
+            has = f"_u{r.rule_id}" in counted.columns
+            unexpected = F.col(f"_u{r.rule_id}") if has else n
             success = unexpected == 0
             base = n if r.expectation == "expect_column_values_to_not_be_null" else n - missing
             percent = F.when(base > 0, unexpected * 100.0 / base).otherwise(F.lit(0.0))
@@ -129,6 +135,16 @@ def validate(df: DataFrame, rules: Sequence[Rule], group_cols: Sequence[str] = (
     return counted.select(*group_cols, F.inline(F.array(*structs)))
 
 
+def validate(df: DataFrame, rules: Sequence[Rule], group_cols: Sequence[str] = ()) -> DataFrame:
+    """One row per rule (per group when ``group_cols`` are given).
+
+    Counts come from a single aggregate. ``unexpected_percent`` is over all rows
+    for not-null rules and over non-NULL rows otherwise. Without rows, row
+    rules succeed with zero counts; type rules compare the column's Spark type.
+    """
+    return rule_results(rule_counts(df, rules, group_cols), rules, df.schema, group_cols)
+
+
 def suite_summary(results: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     """Suite verdict from per-rule results: success when every rule succeeds."""
     return results.groupBy(*group_cols).agg(

@@ -146,3 +146,11 @@ def report_csv_lines(spark: SparkSession, tables_dir: str, out_dir: str | None =
     reports = report_tables(latest_clean(spark, tables_dir))
     save_reports(reports, out_dir or new_run_dir(spark, "analysis"))
     return report_lines(reports)
+
+
+def analyze_vehicle_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Model the latest cleaned snapshot, then run the analysis job on the view."""
+    from specmart.plans.star import build_star, vehicle_full
+    out = out_dir or new_run_dir(spark, "analysis")
+    tables = build_star(spark, latest_clean(spark, tables_dir), f"{out}/modeled")
+    return analyze(spark, vehicle_full(tables), f"{out}/analysis")
