@@ -13,6 +13,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from specmart.functions.numeric import exact_mean
 from specmart.operators.analytics import correlation, measure_summary, top_n_per_group
@@ -172,7 +173,7 @@ def snapshot_landing_summary(spark: SparkSession, tables_dir: str,
              (F.col("source_file") == F.lit(current)).alias("is_current"))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def normal_text(s: pd.Series) -> pd.Series:
     """Unicode NFC, surrounding white space removed, lower case."""
     return s.map(lambda v: None if v is None else unicodedata.normalize("NFC", v).strip().lower())
