@@ -57,8 +57,13 @@ def _regex_literal(text: str) -> str:
 
 
 def split_csv_line(line: Column) -> Column:
-    """Array of the raw fields of one CSV line; quotes are still in place."""
-    return F.split(line, CSV_SPLIT_PATTERN, -1)
+    """Array of the raw fields of one CSV line; quotes are still in place.
+
+    Lines without a double quote take a plain split; only quoted lines pay for
+    the quote-aware pattern.
+    """
+    return F.when(line.contains('"'), F.split(line, CSV_SPLIT_PATTERN, -1)) \
+        .otherwise(F.split(line, ",", -1))
 
 
 def unquote_field(field: Column) -> Column:
