@@ -13,6 +13,9 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark import StorageLevel
+
+from specmart.functions.numeric import exact_mean, round_half_away
 from specmart.operators.analytics import correlation, top_groups_by_average, top_k
 from specmart.session import new_run_dir
 from specmart.sinks.files import csv_report_lines, write_csv_report
@@ -49,11 +52,21 @@ def battery_range(rows: DataFrame) -> DataFrame:
     return correlation(rows, "battery_capacity_kWh", "range_km")
 
 
+REPORT_INPUT = ("brand", "model", "range_km", "battery_capacity_kWh", "top_speed_kmh")
+
+
 def report_tables(rows: DataFrame) -> dict[str, DataFrame]:
+    """The three ranked reports. Both brand reports come from one grouped
+    aggregate, so the rows are grouped by brand once."""
+    per_brand = rows.groupBy("brand").agg(
+        round_half_away(exact_mean("battery_capacity_kWh"), 2).alias("avg_battery"),
+        round_half_away(exact_mean("top_speed_kmh"), 1).alias("avg_speed"))
     return {
         "top_longest_range": longest_range(rows),
-        "avg_battery_by_brand": top_avg_battery(rows),
-        "avg_speed_by_brand": top_avg_speed(rows),
+        "avg_battery_by_brand": top_k(per_brand, [F.col("avg_battery").desc_nulls_last(),
+                                                  F.col("brand").asc()], ["brand", "avg_battery"]),
+        "avg_speed_by_brand": top_k(per_brand, [F.col("avg_speed").desc_nulls_last(),
+                                                F.col("brand").asc()], ["brand", "avg_speed"]),
     }
 
 
@@ -93,7 +106,9 @@ def analyze(spark: SparkSession, vehicle_full: DataFrame, out_dir: str) -> DataF
     Returns every report row as (report, rank_no, brand, model, report_value).
     """
     vehicle_full.createOrReplaceTempView("vehicle_full")
-    view = spark.table("vehicle_full")
+    # Four results read the same view: keep its report columns once (spilling to
+    # disk if needed) instead of repeating the star join for each of them.
+    view = spark.table("vehicle_full").select(*REPORT_INPUT).persist(StorageLevel.MEMORY_AND_DISK)
     reports = report_tables(view)
     save_reports(reports, out_dir)
     corr = battery_range(view)
@@ -116,7 +131,10 @@ def analyze(spark: SparkSession, vehicle_full: DataFrame, out_dir: str) -> DataF
     out = rows[0]
     for r in rows[1:]:
         out = out.unionByName(r)
-    return out
+    # The result holds at most 31 rows; keep it and release the view.
+    result = spark.createDataFrame(out.collect(), out.schema)
+    view.unpersist()
+    return result
 
 
 # Entry points over a folder of input tables ---------------------------------
@@ -143,9 +161,14 @@ def battery_range_correlation(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def report_csv_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the three report files and return their lines."""
-    reports = report_tables(latest_clean(spark, tables_dir))
+    rows = latest_clean(spark, tables_dir).select(*REPORT_INPUT).persist(StorageLevel.MEMORY_AND_DISK)
+    reports = report_tables(rows)
     save_reports(reports, out_dir or new_run_dir(spark, "analysis"))
-    return report_lines(reports)
+    lines = report_lines(reports)
+    # Three bounded reports: at most 33 lines.
+    result = spark.createDataFrame(lines.collect(), lines.schema)
+    rows.unpersist()
+    return result
 
 
 def analyze_vehicle_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
