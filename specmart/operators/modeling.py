@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from specmart.session import checkpoint_dir
+
 
 def _shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -36,6 +38,10 @@ def assign_surrogate_key(df: DataFrame, name: str, order_by: Sequence[str],
     columns for the numbering to be deterministic.
     """
     lead = order_by[0]
+    # The keys are read three times (range, bucket counts, numbering): write them
+    # once to the reliable checkpoint folder, which also cuts their lineage.
+    checkpoint_dir(df.sparkSession)
+    df = df.checkpoint(eager=True)
     stats = df.agg(F.min(lead).alias("lo"), F.max(lead).alias("hi")).first()
     if stats is None or stats["lo"] is None:
         return df.withColumn(name, F.lit(None).cast("long"))

@@ -146,7 +146,7 @@ def ingest_raw_drops(spark: SparkSession, source_dir: str, out_dir: str,
 
     def land(batch: DataFrame, batch_id: int) -> None:
         header, data = parse_drops(batch)
-        status = file_status(header, data).cache()
+        status = file_status(header).cache()
         if status.where(F.col("status") == "landed").limit(1).count() > 0:
             land_datasets(batch.sparkSession, header, data, status, raw_dir)
         log.write(status, batch_id)
