@@ -52,3 +52,16 @@ def test_star_round_trip_restores_cleaned_rows(spark, tables):
     left = clean.select("model", "brand", *measures).exceptAll(view)
     right = view.exceptAll(clean.select("model", "brand", *measures))
     assert left.count() == 0 and right.count() == 0
+
+
+def test_keys_do_not_depend_on_partitioning(spark, tables):
+    clean = latest_clean(spark, tables).select("line_no", "brand", "model").cache()
+    seen = set()
+    for n in (1, 5, 17):
+        parts = clean.repartition(n)
+        dim_brand = build_dim_brand(parts)
+        dim_model = build_dim_model(parts, dim_brand)
+        seen.add((tuple(sorted(tuple(r) for r in dim_brand.collect())),
+                  tuple(sorted(tuple(r) for r in dim_model.collect()))))
+    clean.unpersist()
+    assert len(seen) == 1
