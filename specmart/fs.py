@@ -73,6 +73,18 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not rename {src} to {dst}")
 
 
+def replace_file(spark: SparkSession, src: str, dst: str) -> None:
+    """Move the file ``src`` to ``dst``; the file system replaces an existing ``dst``."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    s, d = _jvm_path(spark, src), _jvm_path(spark, dst)
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(d.toUri(), conf)
+    context.mkdir(d.getParent(), None, True)
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    context.rename(s, d, options)
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Delete a staging path that the calling job created in the same run."""
     fs, p = _fs(spark, path)

@@ -47,12 +47,8 @@ def write_single_text_file(lines: DataFrame, order: Sequence[Column | str], path
     single.select(lines.columns[0]).write.mode("overwrite").text(staging)
     parts = [e.path for e in fs.list_entries(spark, staging)
              if not e.is_dir and e.name.startswith("part-")]
-    if fs.exists(spark, path):
-        # The report file is this writer's own output of an earlier run; the
-        # report is replaced on each run.
-        fs.delete_own(spark, path)
     if parts:
-        fs.rename(spark, parts[0], path)
+        fs.replace_file(spark, parts[0], path)
     fs.delete_own(spark, staging)
     return path
 

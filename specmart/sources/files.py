@@ -82,10 +82,16 @@ def read_csv_with_fallback(spark: SparkSession, path: str,
     """Read a CSV as UTF-8 when every line is valid UTF-8, else wholly as ``fallback``.
 
     Spark substitutes invalid bytes instead of failing, so validity is checked
-    first with one distributed aggregate over the raw lines.
+    first with one distributed aggregate over the lines: read as Latin-1, every
+    line maps back to its exact bytes.
     """
-    valid = spark.read.format("binaryFile").load(path) \
-        .select(F.is_valid_utf8("content").alias("ok")).agg(F.bool_and("ok")).first()[0]
+    lines = (spark.read.schema("value string")
+             .option("encoding", "ISO-8859-1").option("sep", "\u0001")
+             .option("quote", "\u0000").option("escape", "\u0000")
+             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+             .csv(path))
+    valid = lines.select(F.is_valid_utf8(F.encode("value", "ISO-8859-1")).alias("ok")) \
+        .agg(F.bool_and("ok")).first()[0]
     encoding = "UTF-8" if valid in (True, None) else fallback
     return read_csv(spark, path, encoding=encoding), encoding
 
