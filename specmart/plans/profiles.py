@@ -11,7 +11,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -231,14 +231,15 @@ def approx_range_quantiles_by_brand(spark: SparkSession, tables_dir: str,
 def approx_top_brands(spark: SparkSession, tables_dir: str, threshold: float = 0.015) -> DataFrame:
     """Brands holding at least ``threshold`` of all landed rows, with their share.
 
-    Counts are combined map-side per brand, so the shuffle carries one row per
-    brand and partition; the total comes from the same counts.
+    One pass: counts are combined map-side per brand, so the shuffle carries one
+    row per brand and partition, and the total is summed over those counts.
+    Shares are exact, so every brand at 2 % or more is reported and none below 1 %.
     """
     counts = spec_rows(spark, tables_dir).groupBy("brand").agg(F.count(F.lit(1)).alias("_rows"))
-    total = counts.agg(F.sum("_rows")).scalar()
-    return counts.where(F.col("brand").isNotNull()) \
-        .select("brand", (F.col("_rows") / total).alias("est_share")) \
-        .where(F.col("est_share") >= F.lit(threshold))
+    # One row per distinct brand: the total over them needs no second scan.
+    total = F.sum("_rows").over(Window.partitionBy())
+    return counts.select("brand", (F.col("_rows") / total).alias("est_share")) \
+        .where(F.col("brand").isNotNull() & (F.col("est_share") >= F.lit(threshold)))
 
 
 def brand_model_name_components(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from specmart import fs
+from specmart.functions.text import split_csv_line
 from specmart.settings import MISSING_VALUE_TOKENS
 
 log = logging.getLogger(__name__)
@@ -85,27 +86,85 @@ def read_csv_with_fallback(spark: SparkSession, path: str,
     first with one distributed aggregate over the lines: read as Latin-1, every
     line maps back to its exact bytes.
     """
-    lines = (spark.read.schema("value string")
-             .option("encoding", "ISO-8859-1").option("sep", "\u0001")
-             .option("quote", "\u0000").option("escape", "\u0000")
-             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-             .csv(path))
-    valid = lines.select(F.is_valid_utf8(F.encode("value", "ISO-8859-1")).alias("ok")) \
+    valid = _latin1_lines(spark, path).select(F.is_valid_utf8(F.encode("value", "ISO-8859-1")).alias("ok")) \
         .agg(F.bool_and("ok")).first()[0]
     encoding = "UTF-8" if valid in (True, None) else fallback
     return read_csv(spark, path, encoding=encoding), encoding
 
 
+def _latin1_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a text file, each decoded byte for byte as Latin-1."""
+    return (spark.read.schema("value string")
+            .option("encoding", "ISO-8859-1").option("sep", "\u0001")
+            .option("quote", "\u0000").option("escape", "\u0000")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .csv(path))
+
+
+def has_extra_fields(spark: SparkSession, path: str) -> bool:
+    """Whether a line of the CSV file has more fields than its header.
+
+    Commas and quotes are ASCII bytes in UTF-8 and Latin-1 alike, so fields are
+    counted on the Latin-1 reading of each line, in parallel.
+    """
+    header_count = len(spark.read.option("header", True).option("escape", '"').csv(path).columns)
+    line = F.regexp_replace("value", r"\r\z", "")
+    return _latin1_lines(spark, path).where(F.size(split_csv_line(line)) > header_count) \
+        .limit(1).count() > 0
+
+
+def isolate_bad_files(spark: SparkSession, paths: Iterable[str]) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Read each CSV file on its own; a file that cannot be read is logged and skipped.
+
+    A file fails when a line has more fields than the header (short lines are
+    padded) or when reading it raises. Returns the good datasets keyed by stem
+    and one status row per file: ``file_name``, ``stem``, ``encoding``,
+    ``status``, ``error``.
+    """
+    datasets, status = {}, []
+    for path in paths:
+        name = path.rstrip("/").rsplit("/", 1)[-1]
+        stem = name[: -len(".csv")] if name.endswith(".csv") else name
+        try:
+            if has_extra_fields(spark, path):
+                raise ValueError("a line has more fields than the header")
+            df, encoding = read_csv_with_fallback(spark, path)
+            datasets[stem] = normalize_nulls(df)
+            status.append((name, stem, encoding, "landed", None))
+        except Exception as err:  # a bad file is reported and skipped
+            log.error("Error reading %s: %s", name, err)
+            status.append((name, stem, None, "failed", str(err)[:500]))
+    schema = "file_name string, stem string, encoding string, status string, error string"
+    return datasets, spark.createDataFrame(status, schema)
+
+
 def read_csv_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Every ``*.csv`` directly in ``folder`` as its own dataset, keyed by stem."""
+    """Every ``*.csv`` directly in ``folder`` as its own dataset, keyed by stem;
+    unreadable files are skipped (see ``isolate_bad_files``)."""
     names = [e.name for e in fs.list_entries(spark, folder)
              if not e.is_dir and e.name.endswith(".csv")]
     if not names:
         raise FileNotFoundError(f"No CSV file found in {folder}")
-    out = {}
-    for name in sorted(names):
-        df, _ = read_csv_with_fallback(spark, f"{folder.rstrip('/')}/{name}")
-        out[name[: -len(".csv")]] = normalize_nulls(df)
+    datasets, _ = isolate_bad_files(spark, [f"{folder.rstrip('/')}/{n}" for n in sorted(names)])
+    return datasets
+
+
+def profile_datasets(datasets: Mapping[str, DataFrame],
+                     encodings: Mapping[str, str] | None = None) -> DataFrame:
+    """Row and column counts of each dataset, with the encoding it was read in.
+
+    One counting job per dataset; the result has one row per dataset.
+    """
+    encodings = encodings or {}
+    parts = [df.agg(F.lit(name).alias("dataset"), F.count(F.lit(1)).cast("long").alias("row_count"),
+                    F.lit(len(df.columns)).cast("int").alias("column_count"),
+                    F.lit(encodings.get(name)).cast("string").alias("encoding"))
+             for name, df in datasets.items()]
+    if not parts:
+        raise ValueError("no dataset to profile")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
     return out
 
 

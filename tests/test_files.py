@@ -77,3 +77,17 @@ def test_publish_refuses_empty_source_and_self(spark, scratch):
     spark.range(3).write.parquet(f"{scratch}/t")
     with pytest.raises(ValueError):
         publish_table(spark, f"{scratch}/t", f"{scratch}/t/")
+
+
+def test_bad_files_are_isolated_and_profiled(spark, scratch):
+    from specmart.sources.files import isolate_bad_files, profile_datasets
+    good = write(f"{scratch}/good.csv", b'brand,model\nA,"X, Y"\nB\n')
+    bad = write(f"{scratch}/bad.csv", b"brand,model\nA,X\nA,X,extra\n")
+    datasets, status = isolate_bad_files(spark, [good, bad])
+    got = {r["file_name"]: r["status"] for r in status.collect()}
+    assert got == {"good.csv": "landed", "bad.csv": "failed"}
+    rows = sorted(tuple(r) for r in datasets["good"].collect())
+    assert rows == [("A", "X, Y"), ("B", None)]
+    profile = profile_datasets(datasets, {"good": "UTF-8"}).collect()
+    assert [(r["dataset"], r["row_count"], r["column_count"], r["encoding"]) for r in profile] == \
+        [("good", 2, 2, "UTF-8")]
