@@ -19,16 +19,11 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v, digits: int):
+def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        if v == 0:
-            return 0.0
-        mag = math.floor(math.log10(abs(v)))
-        return round(v, max(0, digits - 1 - mag)) if mag < digits else round(v, digits - 1 - mag)
+        return "NaN" if math.isnan(v) else v
     if isinstance(v, (pd.Timestamp, dt.datetime)):
         ts = pd.Timestamp(v)
         if ts.tzinfo is not None:
@@ -38,36 +33,53 @@ def _norm(v, digits: int):
         return v.isoformat()
     if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
         seq = v.tolist() if hasattr(v, "tolist") else v
-        return tuple(_norm(x, digits) for x in seq)
+        return tuple(_norm(x) for x in seq)
     if isinstance(v, (bytes, bytearray)):
         return bytes(v)
     if hasattr(v, "item"):
-        return _norm(v.item(), digits)
-    if isinstance(v, bool):
-        return v
-    if isinstance(v, int):
-        return v
+        return _norm(v.item())
     return v
 
 
-def rows_of(records, digits: int = 9) -> list[tuple]:
-    out = [tuple(_norm(x, digits) for x in r) for r in records]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+def _sort_key(row):
+    out = []
+    for x in row:
+        if isinstance(x, float):
+            out.append((False, f"{x:.6g}"))
+        else:
+            out.append((x is None, str(x)))
+    return tuple(out)
 
 
-def spark_rows(df, digits: int = 9) -> list[tuple]:
-    return rows_of([tuple(r) for r in df.collect()], digits)
+def rows_of(records) -> list[tuple]:
+    out = [tuple(_norm(x) for x in r) for r in records]
+    return sorted(out, key=_sort_key)
 
 
-def duck_rows(con, sql: str, digits: int = 9) -> tuple[list[str], list[tuple]]:
+def spark_rows(df) -> list[tuple]:
+    return rows_of([tuple(r) for r in df.collect()])
+
+
+def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
     res = con.execute(sql)
     cols = [d[0] for d in res.description]
-    return cols, rows_of(res.fetchall(), digits)
+    return cols, rows_of(res.fetchall())
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    if isinstance(a, float) != isinstance(b, float) and None not in (a, b) and "NaN" not in (a, b):
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-12)
+    return a == b
+
+
+def same_rows(a: list[tuple], b: list[tuple]) -> bool:
+    return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
 
 
 def diff(a: list[tuple], b: list[tuple], limit: int = 5) -> str:
-    from collections import Counter
-    ca, cb = Counter(a), Counter(b)
-    only_a = list((ca - cb).elements())[:limit]
-    only_b = list((cb - ca).elements())[:limit]
-    return f"spark-only {len(list((ca - cb).elements()))}: {only_a}\nsql-only {len(list((cb - ca).elements()))}: {only_b}"
+    bad = [(x, y) for x, y in zip(a, b) if not _close(x, y)][:limit]
+    return f"rows {len(a)} vs {len(b)}; first differing pairs: {bad}"
