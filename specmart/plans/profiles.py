@@ -253,3 +253,25 @@ def brand_model_name_components(spark: SparkSession, tables_dir: str) -> DataFra
     labels = bipartite_components(edges, "brand", "model")
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "component").select("brand", "component", "component_size")
+
+
+def brand_variant_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Map every brand text of the latest cleaned snapshot to a canonical spelling.
+
+    Texts with the same normal form (NFC, trimmed, lower-cased) are variants of
+    one brand; the canonical spelling is the variant with the most rows, ties
+    going to the smallest text in code-point order. Joining this map to the
+    cleaned rows lets the brand dimension and the brand reports merge variants
+    that exact matching keeps apart. Blank normal forms map to themselves.
+    """
+    texts = latest_clean(spark, tables_dir).groupBy("brand").agg(F.count(F.lit(1)).alias("rows"))
+    normal = texts.withColumn("normal_brand", normal_text("brand"))
+    normal = normal.withColumn("normal_brand", F.when(F.col("normal_brand") == "", F.col("brand"))
+                               .otherwise(F.col("normal_brand")))
+    # One row per distinct brand text: ranking variants within a normal form is small.
+    best = Window.partitionBy("normal_brand").orderBy(F.col("rows").desc(), F.col("brand").asc())
+    ranked = normal.withColumn("_rank", F.row_number().over(best))
+    canonical = ranked.where(F.col("_rank") == 1).select(
+        "normal_brand", F.col("brand").alias("canonical_brand"))
+    return normal.join(canonical, "normal_brand").select(
+        "brand", "normal_brand", "canonical_brand", F.col("rows").cast("long").alias("variant_rows"))

@@ -55,3 +55,27 @@ def test_heavy_hitter_brands(spark, tables):
             assert b not in got
         if b in got:
             assert abs(got[b] - s) <= 0.005
+
+
+def test_brand_variant_map_matches_python(spark, tables):
+    import unicodedata
+
+    from specmart.plans.snapshots import latest_clean
+    pdf = latest_clean(spark, tables).select("brand").toPandas()
+    counts = pdf["brand"].value_counts().to_dict()
+
+    def normal(b):
+        n = unicodedata.normalize("NFC", b).strip().lower()
+        return n if n else b
+
+    groups = {}
+    for b, c in counts.items():
+        groups.setdefault(normal(b), []).append((b, c))
+    expected = {}
+    for n, variants in groups.items():
+        best = sorted(variants, key=lambda v: (-v[1], v[0]))[0][0]
+        for b, c in variants:
+            expected[b] = (n, best, c)
+    got = {r["brand"]: (r["normal_brand"], r["canonical_brand"], r["variant_rows"])
+           for r in profiles.brand_variant_map(spark, tables).collect()}
+    assert got == expected
