@@ -104,7 +104,7 @@ def landing_counts_by_day(spark: SparkSession, source_dir: str, out_dir: str,
     rows = stream_table(spark, source_dir, SPEC_ROWS, max_files)
     counts = rows.groupBy(F.window("landed_at", "1 day").alias("_day"), "source_file") \
         .agg(F.count(F.lit(1)).alias("row_count")) \
-        .select(F.to_date(F.col("_day.start")).alias("landing_day"), "source_file", "row_count")
+        .select(utc_day(F.col("_day.start")).alias("landing_day"), "source_file", "row_count")
     table = KeyedTable(f"{out_dir}/daily", ["landing_day", "source_file"])
     _drain(counts.writeStream.outputMode("update").foreachBatch(table.foreach_batch()),
            f"{out_dir}/checkpoint")
@@ -112,6 +112,11 @@ def landing_counts_by_day(spark: SparkSession, source_dir: str, out_dir: str,
     return current if current is not None else spark.createDataFrame([], counts.schema)
 
 
+def utc_day(ts) -> F.Column:
+    """UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
 CURRENT_SPEC_FIELDS = ("landed_at", "source_file", "line_no", "top_speed_kmh",
                        "battery_capacity_kWh", "range_km", "cargo_volume_l", "drivetrain")
 
