@@ -2,16 +2,17 @@
 
 Keys number the distinct values 1..N in the order in which they first occur.
 A global ``row_number()`` would run in one task, so numbering is split into
-deterministic buckets of the order column: each bucket is counted, a prefix sum
-over the small count table gives its offset, and ``row_number()`` runs within
-each bucket in parallel. The result equals a global ``row_number()``.
+range buckets of the order column (cut at its approximate quantiles): each
+bucket is counted, a prefix sum over the small count table gives its offset, and
+``row_number()`` runs within each bucket in parallel. The result equals a global
+``row_number()``.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,18 +39,28 @@ def assign_surrogate_key(df: DataFrame, name: str, order_by: Sequence[str],
     columns for the numbering to be deterministic.
     """
     lead = order_by[0]
-    # The keys are read three times (range, bucket counts, numbering): write them
-    # once to the reliable checkpoint folder, which also cuts their lineage.
+    # The keys are read several times (boundaries, bucket counts, numbering):
+    # write them once to the reliable checkpoint folder, which also cuts their lineage.
     checkpoint_dir(df.sparkSession)
     df = df.checkpoint(eager=True)
-    stats = df.agg(F.min(lead).alias("lo"), F.max(lead).alias("hi")).first()
-    if stats is None or stats["lo"] is None:
-        return df.withColumn(name, F.lit(None).cast("long"))
-    lo, hi = int(stats["lo"]), int(stats["hi"])
     nb = max(1, buckets or _shuffle_partitions(df))
-    width = max(1, math.ceil((hi - lo + 1) / nb))
-    bucket = F.floor((F.col(lead) - F.lit(lo)) / F.lit(width)).cast("long")
-    with_bucket = df.withColumn("_bucket", bucket)
+    # Approximate quantiles of the order column balance the buckets even when
+    # first-seen values cluster. Boundaries only affect balance: offsets come
+    # from exact counts, so the numbering is exact whatever the boundaries.
+    probs = [i / nb for i in range(1, nb)]
+    cuts = df.approxQuantile(lead, probs, 0.001) if probs else []
+    if not cuts and df.limit(1).count() == 0:
+        return df.withColumn(name, F.lit(None).cast("long"))
+    splits = [float("-inf"), *sorted({float(c) for c in cuts}), float("inf")]
+    if len(splits) < 3:
+        with_bucket = df.withColumn("_bucket", F.lit(0).cast("long"))
+    else:
+        bucketizer = Bucketizer(splits=splits, inputCol="_order", outputCol="_bucket_d",
+                                handleInvalid="keep")
+        # NULL sorts first, so it joins the first bucket.
+        order_value = F.coalesce(F.col(lead).cast("double"), F.lit(float("-inf")))
+        with_bucket = bucketizer.transform(df.withColumn("_order", order_value)) \
+            .withColumn("_bucket", F.col("_bucket_d").cast("long")).drop("_order", "_bucket_d")
     counts = with_bucket.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_count"))
     # At most ``nb`` rows: the running sum over them is tiny, and the table is
     # broadcast with a size bound known before the job runs.

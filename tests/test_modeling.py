@@ -65,3 +65,15 @@ def test_keys_do_not_depend_on_partitioning(spark, tables):
                   tuple(sorted(tuple(r) for r in dim_model.collect()))))
     clean.unpersist()
     assert len(seen) == 1
+
+
+def test_keys_with_clustered_and_null_order_values(spark):
+    rows = [(None, "n1"), (None, "n2")] + [(1, f"a{i}") for i in range(50)] + \
+        [(1000 + i, f"b{i}") for i in range(7)]
+    df = spark.createDataFrame(rows, "first long, k string")
+    keyed = assign_surrogate_key(df, "id", ["first", "k"], buckets=8)
+    expected = df.withColumn("id", F.row_number().over(
+        Window.orderBy(F.col("first").asc_nulls_first(), "k")).cast("long"))
+    assert sorted(keyed.collect(), key=str) == sorted(expected.collect(), key=str)
+    empty = assign_surrogate_key(df.limit(0), "id", ["first", "k"])
+    assert empty.count() == 0 and "id" in empty.columns
