@@ -80,10 +80,16 @@ def transform_and_validate(spark: SparkSession, tables_dir: str, processed_dir:
         raise FileNotFoundError("no landed snapshot")
     clean = latest_clean(spark, tables_dir, config)
     target = f"{processed_dir.rstrip('/')}/processed_{stem(name)}"
-    write_if_valid(clean, target, report_path, spec_rules(config))
+    write_if_valid(clean, target, report_path, spec_rules(config),
+                   quarantine_path=quarantine_beside(report_path))
     return clean
 
 
+def quarantine_beside(report_path: str) -> str:
+    """The quarantine table's folder, next to the validation report."""
+    return report_path.rsplit("/", 1)[0] + "/quarantine"
+
+
 # Entry points over a folder of input tables ---------------------------------
 
 def validate_spec_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,6 +137,8 @@ def quarantine_failed_rows(spark: SparkSession, tables_dir: str,
     as a table beside the validation report."""
     clean = latest_clean(spark, tables_dir)
     out = out_dir or new_run_dir(spark, "quarantine")
-    path = f"{out}/quarantine"
+    report = f"{out}/expectations/ecar_validation_report.json"
+    write_json_report(report_document(run_suite(clean)), report)
+    path = quarantine_beside(report)
     write_parquet(quarantine(clean, spec_rules(), QUARANTINE_KEEP), path)
     return spark.read.parquet(path)

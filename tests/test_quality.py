@@ -77,3 +77,14 @@ def test_gate_writes_report_and_keeps_earlier_output_on_failure(spark, scratch):
     write_if_valid(spark.createDataFrame([GOOD, GOOD], SCHEMA), target, report)
     assert spark.read.parquet(target).count() == 2
     assert not [n for n in os.listdir(scratch) if "staging" in n]
+
+
+def test_transform_job_writes_quarantine_beside_report(spark, tables, scratch):
+    from specmart.plans.quality import transform_and_validate
+    report = f"{scratch}/expectations/ecar_validation_report.json"
+    with pytest.raises(ValidationError):
+        transform_and_validate(spark, tables, f"{scratch}/processed", report)
+    assert os.path.exists(report)
+    quarantined = spark.read.parquet(f"{scratch}/expectations/quarantine")
+    assert quarantined.count() > 0
+    assert not os.path.exists(f"{scratch}/processed")
