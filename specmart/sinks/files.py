@@ -81,3 +81,15 @@ def write_json_report(doc: DataFrame, path: str) -> str:
     """Save a one-row DataFrame as one JSON document at ``path``."""
     as_text = doc.select(F.to_json(F.struct(*doc.columns)).alias("value"))
     return write_single_text_file(as_text, [], path)
+
+
+def land_raw(datasets: dict[str, DataFrame], folder: str) -> dict[str, str]:
+    """Write each raw dataset as ``<folder>/raw_<stem>.parquet``, values unchanged.
+
+    One distributed write per dataset, each replacing its earlier copy. Returns
+    stem -> path.
+    """
+    paths = {}
+    for stem, df in datasets.items():
+        paths[stem] = write_parquet(df, f"{folder.rstrip('/')}/raw_{stem}.parquet")
+    return paths

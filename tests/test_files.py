@@ -91,3 +91,17 @@ def test_bad_files_are_isolated_and_profiled(spark, scratch):
     profile = profile_datasets(datasets, {"good": "UTF-8"}).collect()
     assert [(r["dataset"], r["row_count"], r["column_count"], r["encoding"]) for r in profile] == \
         [("good", 2, 2, "UTF-8")]
+
+
+def test_land_raw_and_optional_publish(spark, scratch):
+    from specmart.sinks.files import land_raw
+    from specmart.sinks.lake import publish
+    paths = land_raw({"a": spark.createDataFrame([("x",)], "v string")}, f"{scratch}/raw")
+    assert paths == {"a": f"{scratch}/raw/raw_a.parquet"}
+    assert publish(spark, paths["a"], None, "raw", required=False) is None
+    with pytest.raises(ValueError):
+        publish(spark, paths["a"], None, "raw")
+    back = publish(spark, paths["a"], f"{scratch}/lake", "raw")
+    assert back.collect()[0][0] == "x"
+    assert os.path.isdir(f"{scratch}/lake/raw/ecar/raw_a.parquet")
+    assert publish(spark, f"{scratch}/missing", f"{scratch}/lake", "raw", required=False) is None
