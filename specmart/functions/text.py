@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 # Splits a CSV line on the commas that are followed by an even number of double
 # quotes, i.e. the commas outside quoted fields of a line with balanced quotes.
 CSV_SPLIT_PATTERN = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
-_QUOTED_FIELD = r'^"(.*)"\z'
 _PLAIN_INTEGER = r"^[+-]?[0-9]+$"
 _PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
@@ -68,8 +67,9 @@ def split_csv_line(line: Column) -> Column:
 
 def unquote_field(field: Column) -> Column:
     """Remove the enclosing quotes of a quoted field and undouble inner quotes."""
-    quoted = field.rlike(r'(?s)^".*"\z') & (F.length(field) >= 2)
-    inner = F.regexp_extract(field, "(?s)" + _QUOTED_FIELD, 1)
+    n = F.length(field)
+    quoted = field.startswith('"') & field.endswith('"') & (n >= 2)
+    inner = field.substr(F.lit(2), n - 2)
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
