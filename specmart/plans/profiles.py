@@ -106,7 +106,7 @@ def snapshot_model_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
         "brand", "model", change.alias("change"), "current_rows", "previous_rows")
 
 
-def row_fingerprint(df: DataFrame, exclude: tuple[str, ...] = ()) -> F.Column:
+def row_fingerprint(df: DataFrame, exclude: tuple[str, ...] = ()) -> tuple[F.Column, F.Column]:
     """Two independent 64-bit hashes of every column of a row, NULL-aware.
 
     Equal rows always have equal fingerprints; different rows collide with
@@ -121,8 +121,7 @@ def row_fingerprint(df: DataFrame, exclude: tuple[str, ...] = ()) -> F.Column:
         if f.dataType.typeName() in ("double", "float"):
             c = c + F.lit(0.0)
         parts += [c, c.isNull()]
-    return F.struct(F.xxhash64(*parts).alias("h1"),
-                    F.xxhash64(F.lit("second-seed"), *parts).alias("h2"))
+    return F.xxhash64(*parts), F.xxhash64(F.lit("second-seed"), *parts)
 
 
 def repeated_spec_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,11 +130,16 @@ def repeated_spec_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     Only a fingerprint of each row is shuffled, not the row itself.
     """
     rows = spec_rows(spark, tables_dir)
-    fp = row_fingerprint(rows)
-    return rows.select("source_file", "line_no", fp.alias("_fp")).groupBy("source_file", "line_no") \
-        .agg(F.count(F.lit(1)).alias("copies"), F.min("_fp").alias("_lo"), F.max("_fp").alias("_hi")) \
+    h1, h2 = row_fingerprint(rows)
+    # Fixed-width buffers keep this a hash aggregate with map-side combining.
+    return rows.select("source_file", "line_no", h1.alias("_h1"), h2.alias("_h2")) \
+        .groupBy("source_file", "line_no") \
+        .agg(F.count(F.lit(1)).alias("copies"),
+             F.min("_h1").alias("_lo1"), F.max("_h1").alias("_hi1"),
+             F.min("_h2").alias("_lo2"), F.max("_h2").alias("_hi2")) \
         .where(F.col("copies") > 1) \
-        .select("source_file", "line_no", "copies", (F.col("_lo") == F.col("_hi")).alias("all_equal"))
+        .select("source_file", "line_no", "copies",
+                ((F.col("_lo1") == F.col("_hi1")) & (F.col("_lo2") == F.col("_hi2"))).alias("all_equal"))
 
 
 def model_presence_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -79,3 +79,17 @@ def test_brand_variant_map_matches_python(spark, tables):
     got = {r["brand"]: (r["normal_brand"], r["canonical_brand"], r["variant_rows"])
            for r in profiles.brand_variant_map(spark, tables).collect()}
     assert got == expected
+
+
+def test_row_fingerprint_null_nan_and_zero(spark):
+    # Made-up rows: equal pairs must share a fingerprint, different ones must not.
+    df = spark.createDataFrame(
+        [(1, None, float("nan")), (1, None, float("nan")), (2, "a", None), (2, None, None),
+         (3, "x", -0.0), (3, "x", 0.0), (4, "a", 1.0), (4, "b", 1.0)],
+        "k int, s string, d double")
+    h1, h2 = profiles.row_fingerprint(df, exclude=("k",))
+    fps = {}
+    for r in df.select("k", h1.alias("a"), h2.alias("b")).collect():
+        fps.setdefault(r["k"], set()).add((r["a"], r["b"]))
+    assert len(fps[1]) == 1 and len(fps[3]) == 1
+    assert len(fps[2]) == 2 and len(fps[4]) == 2
