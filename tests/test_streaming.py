@@ -50,6 +50,27 @@ def test_restart_resumes_without_loss_or_duplicates(spark, tables, scratch):
     assert current.count() == all_clean(spark, tables).select("brand", "model").distinct().count()
 
 
+def test_monitors_survive_a_restart(spark, tables, scratch):
+    from specmart.operators.quality import spec_rules, validate
+    names = sorted(r[0] for r in spark.read.parquet(f"{tables}/spec_rows.parquet")
+                   .select("source_file").distinct().collect())
+    landing = f"{scratch}/landing"
+    land_in_parts(spark, tables, landing, names[:4], 0)
+    jobs.validation_by_file(spark, landing, f"{scratch}/val", max_files=2)
+    jobs.landing_counts_by_day(spark, landing, f"{scratch}/day", max_files=2)
+    land_in_parts(spark, tables, landing, names[4:], 4)
+    checks = jobs.validation_by_file(spark, landing, f"{scratch}/val", max_files=3)
+    rules = [r for r in spec_rules() if not r.is_type_check]
+    expected = validate(all_clean(spark, tables), rules, ["source_file"]).select(
+        "source_file", "rule_id", "element_count", "missing_count", "unexpected_count", "success")
+    assert same(checks, expected)
+    days = jobs.landing_counts_by_day(spark, landing, f"{scratch}/day", max_files=3)
+    raw = spark.read.parquet(f"{tables}/spec_rows.parquet")
+    expected_days = raw.groupBy(jobs.utc_day(F.col("landed_at")).alias("landing_day"), "source_file") \
+        .agg(F.count(F.lit(1)).alias("row_count"))
+    assert same(days, expected_days)
+
+
 def test_ingest_raw_drops_matches_batch_extract(spark, tables, scratch):
     from specmart.plans.raw import extract_raw_drops
     batch = extract_raw_drops(spark, tables, f"{scratch}/batch")
