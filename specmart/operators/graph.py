@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from specmart.operators.modeling import assign_surrogate_key
 from specmart.session import checkpoint_dir
 
 
@@ -22,9 +23,12 @@ def bipartite_components(edges: DataFrame, node: str, value: str, max_rounds: in
     ``edges`` holds (node, value) pairs. Returns ``node``, ``component``.
     """
     checkpoint_dir(edges.sparkSession)
-    pairs = edges.select(F.col(node).alias("n"), F.col(value).alias("v")).distinct() \
-        .checkpoint(eager=True)
-    labels = pairs.select("n").distinct().withColumn("label", F.col("n"))
+    named = edges.select(F.col(node).alias("name"), F.col(value).alias("v")).distinct()
+    # Integer ids in the nodes' own order make every round a hash aggregate of
+    # longs; the smallest id is the smallest node.
+    ids = assign_surrogate_key(named.select("name").distinct(), "n", ["name"]).checkpoint(eager=True)
+    pairs = named.join(ids, "name").select("n", "v").checkpoint(eager=True)
+    labels = ids.select("n", F.col("n").alias("label"))
     cached = None
     for round_no in range(1, max_rounds + 1):
         by_value = pairs.join(labels, "n").groupBy("v").agg(F.min("label").alias("vlabel"))
@@ -43,4 +47,6 @@ def bipartite_components(edges: DataFrame, node: str, value: str, max_rounds: in
         labels = updated.select("n", "label")
         if changed == 0:
             break
-    return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
+    names = ids.select(F.col("n").alias("label"), F.col("name").alias("component"))
+    return labels.join(ids, "n").join(names, "label").select(
+        F.col("name").alias(node), "component")

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from specmart.session import checkpoint_dir
 
@@ -33,34 +34,31 @@ def distinct_keys(df: DataFrame, keys: Sequence[str], order_by: str | None = Non
 
 def assign_surrogate_key(df: DataFrame, name: str, order_by: Sequence[str],
                          buckets: int | None = None) -> DataFrame:
-    """Add ``name``: 1..N without gaps in the order of ``order_by``.
+    """Add ``name``: 1..N without gaps in the order of ``order_by`` (ascending,
+    NULL first). Ties must be broken by the later columns for the numbering to
+    be deterministic.
 
-    The first order column must be numeric. Ties must be broken by the later
-    columns for the numbering to be deterministic.
+    A numeric first column is cut at its approximate quantiles; any other order
+    is range-partitioned. Either way the bucketed rows are checkpointed before
+    they are counted, so counts and numbering see the same buckets.
     """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
     lead = order_by[0]
-    # The keys are read several times (boundaries, bucket counts, numbering):
-    # write them once to the reliable checkpoint folder, which also cuts their lineage.
-    checkpoint_dir(df.sparkSession)
-    df = df.checkpoint(eager=True)
     nb = max(1, buckets or _shuffle_partitions(df))
-    # Approximate quantiles of the order column balance the buckets even when
-    # first-seen values cluster. Boundaries only affect balance: offsets come
-    # from exact counts, so the numbering is exact whatever the boundaries.
-    probs = [i / nb for i in range(1, nb)]
-    cuts = df.approxQuantile(lead, probs, 0.001) if probs else []
-    if not cuts and df.limit(1).count() == 0:
-        return df.withColumn(name, F.lit(None).cast("long"))
-    splits = [float("-inf"), *sorted({float(c) for c in cuts}), float("inf")]
-    if len(splits) < 3:
-        with_bucket = df.withColumn("_bucket", F.lit(0).cast("long"))
+    if isinstance(df.schema[lead].dataType, NumericType):
+        # The keys are read several times (boundaries, buckets): write them once.
+        df = df.checkpoint(eager=True)
+        with_bucket = _quantile_buckets(df, lead, nb)
+        if with_bucket is None:
+            return df.withColumn(name, F.lit(None).cast("long"))
     else:
-        bucketizer = Bucketizer(splits=splits, inputCol="_order", outputCol="_bucket_d",
-                                handleInvalid="keep")
-        # NULL sorts first, so it joins the first bucket.
-        order_value = F.coalesce(F.col(lead).cast("double"), F.lit(float("-inf")))
-        with_bucket = bucketizer.transform(df.withColumn("_order", order_value)) \
-            .withColumn("_bucket", F.col("_bucket_d").cast("long")).drop("_order", "_bucket_d")
+        # Range boundaries are sampled, so the bucket of a row is fixed by
+        # writing the bucketed rows before anything counts them.
+        order = [F.col(c).asc_nulls_first() for c in order_by]
+        with_bucket = df.repartitionByRange(nb, *order) \
+            .withColumn("_bucket", F.spark_partition_id().cast("long"))
+    with_bucket = with_bucket.checkpoint(eager=True)
     counts = with_bucket.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_count"))
     # At most ``nb`` rows: the running sum over them is tiny, and the table is
     # broadcast with a size bound known before the job runs.
@@ -75,6 +73,27 @@ def assign_surrogate_key(df: DataFrame, name: str, order_by: Sequence[str],
             .drop("_bucket", "_offset"))
 
 
+def _quantile_buckets(df: DataFrame, lead: str, nb: int) -> DataFrame | None:
+    """Range buckets of a numeric column cut at its approximate quantiles; None if empty.
+
+    Boundaries only affect balance: offsets come from exact counts, so the
+    numbering is exact whatever the boundaries.
+    """
+    probs = [i / nb for i in range(1, nb)]
+    cuts = df.approxQuantile(lead, probs, 0.001) if probs else []
+    if not cuts and df.limit(1).count() == 0:
+        return None
+    splits = [float("-inf"), *sorted({float(c) for c in cuts}), float("inf")]
+    if len(splits) < 3:
+        return df.withColumn("_bucket", F.lit(0).cast("long"))
+    bucketizer = Bucketizer(splits=splits, inputCol="_order", outputCol="_bucket_d",
+                            handleInvalid="keep")
+    # NULL sorts first, so it joins the first bucket.
+    order_value = F.coalesce(F.col(lead).cast("double"), F.lit(float("-inf")))
+    return bucketizer.transform(df.withColumn("_order", order_value)) \
+        .withColumn("_bucket", F.col("_bucket_d").cast("long")).drop("_order", "_bucket_d")
+
+
 def build_dim_brand(clean: DataFrame, brand: str = "brand", order_by: str = "line_no",
                     key: str = "brand_id") -> DataFrame:
     """Each distinct brand text with a dense key in order of its first row."""

@@ -77,3 +77,12 @@ def test_keys_with_clustered_and_null_order_values(spark):
     assert sorted(keyed.collect(), key=str) == sorted(expected.collect(), key=str)
     empty = assign_surrogate_key(df.limit(0), "id", ["first", "k"])
     assert empty.count() == 0 and "id" in empty.columns
+
+
+def test_keys_in_text_order(spark):
+    words = [f"w{i * 37 % 101:03d}" for i in range(101)] + [None, "Ä", "a", "Z"]
+    df = spark.createDataFrame([(w,) for w in words], "name string")
+    keyed = assign_surrogate_key(df, "id", ["name"], buckets=7)
+    expected = df.withColumn("id", F.row_number().over(
+        Window.orderBy(F.col("name").asc_nulls_first())).cast("long"))
+    assert sorted(keyed.collect(), key=str) == sorted(expected.collect(), key=str)
