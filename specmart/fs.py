@@ -92,12 +92,6 @@ def delete_own(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def data_files(spark: SparkSession, folder: str, suffix: str = ".parquet") -> list[str]:
-    """Names of visible data files directly in a table folder."""
-    return [e.name for e in list_entries(spark, folder)
-            if not e.is_dir and e.name.endswith(suffix) and not e.name.startswith(("_", "."))]
-
-
 def qualify(spark: SparkSession, path: str) -> str:
     """Fully qualified URI of ``path`` on its file system."""
     fs, p = _fs(spark, path)

@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 from specmart.functions.numeric import exact_mean, pearson, round_half_away
 
 
-def _cols(names: Sequence[str | Column]) -> list[Column]:
-    return [F.col(c) if isinstance(c, str) else c for c in names]
-
-
 def with_rank(top: DataFrame, order: Sequence[Column], name: str = "rank_no") -> DataFrame:
     """Number the rows of an already limited result 1..k in ``order``.
 

@@ -21,6 +21,7 @@ from specmart.operators.quality import (
     quarantine,
     report_document,
     spec_rules,
+    suite_summary,
     validate,
 )
 from specmart.plans.snapshots import all_clean, latest_clean, stem
@@ -103,8 +104,7 @@ def validation_report_summary(spark: SparkSession, tables_dir: str,
     results = run_suite(latest_clean(spark, tables_dir))
     out = out_dir or new_run_dir(spark, "validation")
     write_json_report(report_document(results), f"{out}/ecar_validation_report.json")
-    return report_document(results).select("success", "evaluated", "successful",
-                                           "unsuccessful", "success_percent")
+    return suite_summary(results)
 
 
 def transform_validate_latest(spark: SparkSession, tables_dir: str,

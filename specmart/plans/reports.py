@@ -20,6 +20,7 @@ from specmart.operators.analytics import correlation, top_groups_by_average, top
 from specmart.session import new_run_dir
 from specmart.sinks.files import csv_report_lines, write_csv_report
 from specmart.plans.snapshots import latest_clean
+from specmart.sources.files import register_views
 
 log = logging.getLogger(__name__)
 
@@ -105,7 +106,7 @@ def analyze(spark: SparkSession, vehicle_full: DataFrame, out_dir: str) -> DataF
 
     Returns every report row as (report, rank_no, brand, model, report_value).
     """
-    vehicle_full.createOrReplaceTempView("vehicle_full")
+    register_views(spark, {"vehicle_full": vehicle_full})
     # Four results read the same view: keep its report columns once (spilling to
     # disk if needed) instead of repeating the star join for each of them.
     view = spark.table("vehicle_full").select(*REPORT_INPUT).persist(StorageLevel.MEMORY_AND_DISK)
@@ -176,4 +177,5 @@ def analyze_vehicle_reports(spark: SparkSession, tables_dir: str, out_dir: str |
     from specmart.plans.star import build_star, vehicle_full
     out = out_dir or new_run_dir(spark, "analysis")
     tables = build_star(spark, latest_clean(spark, tables_dir), f"{out}/modeled")
+    register_views(spark, tables)
     return analyze(spark, vehicle_full(tables), f"{out}/analysis")
