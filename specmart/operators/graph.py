@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from specmart.operators.modeling import assign_surrogate_key
-from specmart.session import checkpoint_dir
+from specmart.session import checkpoint_dir, materialize
 
 
 def bipartite_components(edges: DataFrame, node: str, value: str, max_rounds: int = 100,
@@ -26,8 +26,8 @@ def bipartite_components(edges: DataFrame, node: str, value: str, max_rounds: in
     named = edges.select(F.col(node).alias("name"), F.col(value).alias("v")).distinct()
     # Integer ids in the nodes' own order make every round a hash aggregate of
     # longs; the smallest id is the smallest node.
-    ids = assign_surrogate_key(named.select("name").distinct(), "n", ["name"]).checkpoint(eager=True)
-    pairs = named.join(ids, "name").select("n", "v").checkpoint(eager=True)
+    ids = materialize(assign_surrogate_key(named.select("name").distinct(), "n", ["name"]))
+    pairs = materialize(named.join(ids, "name").select("n", "v"))
     labels = ids.select("n", F.col("n").alias("label"))
     cached = None
     for round_no in range(1, max_rounds + 1):
@@ -37,7 +37,7 @@ def bipartite_components(edges: DataFrame, node: str, value: str, max_rounds: in
             "n", F.least(F.col("label"), F.coalesce(F.col("cand"), F.col("label"))).alias("label"),
             F.coalesce(F.col("cand") < F.col("label"), F.lit(False)).alias("_changed"))
         if round_no % checkpoint_every == 0:
-            updated = updated.checkpoint(eager=True)
+            updated = materialize(updated)
         else:
             updated = updated.cache()
         changed = updated.where(F.col("_changed")).limit(1).count()

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from specmart.session import checkpoint_dir
+from specmart.session import materialize
 
 
 def _shuffle_partitions(df: DataFrame) -> int:
@@ -42,13 +42,12 @@ def assign_surrogate_key(df: DataFrame, name: str, order_by: Sequence[str],
     is range-partitioned. Either way the bucketed rows are checkpointed before
     they are counted, so counts and numbering see the same buckets.
     """
-    spark = df.sparkSession
-    checkpoint_dir(spark)
     lead = order_by[0]
     nb = max(1, buckets or _shuffle_partitions(df))
     if isinstance(df.schema[lead].dataType, NumericType):
-        # The keys are read several times (boundaries, buckets): write them once.
-        df = df.checkpoint(eager=True)
+        # The keys are read several times (boundaries, counts, numbering): write
+        # them once. Buckets then follow from fixed cut points.
+        df = materialize(df)
         with_bucket = _quantile_buckets(df, lead, nb)
         if with_bucket is None:
             return df.withColumn(name, F.lit(None).cast("long"))
@@ -56,9 +55,8 @@ def assign_surrogate_key(df: DataFrame, name: str, order_by: Sequence[str],
         # Range boundaries are sampled, so the bucket of a row is fixed by
         # writing the bucketed rows before anything counts them.
         order = [F.col(c).asc_nulls_first() for c in order_by]
-        with_bucket = df.repartitionByRange(nb, *order) \
-            .withColumn("_bucket", F.spark_partition_id().cast("long"))
-    with_bucket = with_bucket.checkpoint(eager=True)
+        with_bucket = materialize(df.repartitionByRange(nb, *order)
+                                  .withColumn("_bucket", F.spark_partition_id().cast("long")))
     counts = with_bucket.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_count"))
     # At most ``nb`` rows: the running sum over them is tiny, and the table is
     # broadcast with a size bound known before the job runs.

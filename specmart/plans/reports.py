@@ -18,7 +18,7 @@ from pyspark import StorageLevel
 from specmart.functions.numeric import exact_mean, round_half_away
 from specmart.operators.analytics import correlation, top_groups_by_average, top_k
 from specmart.session import new_run_dir
-from specmart.sinks.files import csv_report_lines, write_csv_report
+from specmart.sinks.files import csv_report_lines, write_text_files
 from specmart.plans.snapshots import latest_clean
 from specmart.sources.files import register_views
 
@@ -83,14 +83,20 @@ def report_lines(reports: dict[str, DataFrame]) -> DataFrame:
 
 
 def save_reports(reports: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
-    """Write each report as ``<name>.csv`` in ``out_dir``, replacing earlier files."""
-    paths = {}
-    for name, df in reports.items():
-        cols, decimals = REPORT_LAYOUT[name]
-        path = f"{out_dir.rstrip('/')}/{name}.csv"
-        write_csv_report(csv_report_lines(df, cols, decimals), path)
-        paths[name] = path
-    return paths
+    """Write each report as ``<name>.csv`` in ``out_dir``, replacing earlier files.
+
+    The report lines are bounded (a header and ten rows each), so they are
+    computed once and all files are written by one job.
+    """
+    lines = report_lines(reports)
+    local = lines.sparkSession.createDataFrame(lines.collect(), lines.schema)
+    return save_report_lines(local, out_dir, list(reports))
+
+
+def save_report_lines(lines: DataFrame, out_dir: str, names: list[str]) -> dict[str, str]:
+    """Write already computed report lines as one CSV file per report."""
+    paths = {name: f"{out_dir.rstrip('/')}/{name}.csv" for name in names}
+    return write_text_files(lines, "report", "line_no", paths)
 
 
 def log_correlation(value: float | None) -> None:
@@ -162,13 +168,11 @@ def battery_range_correlation(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def report_csv_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the three report files and return their lines."""
-    rows = latest_clean(spark, tables_dir).select(*REPORT_INPUT).persist(StorageLevel.MEMORY_AND_DISK)
-    reports = report_tables(rows)
-    save_reports(reports, out_dir or new_run_dir(spark, "analysis"))
+    reports = report_tables(latest_clean(spark, tables_dir).select(*REPORT_INPUT))
     lines = report_lines(reports)
-    # Three bounded reports: at most 33 lines.
+    # Three bounded reports: at most 33 lines, computed once, then saved.
     result = spark.createDataFrame(lines.collect(), lines.schema)
-    rows.unpersist()
+    save_report_lines(result, out_dir or new_run_dir(spark, "analysis"), list(reports))
     return result
 
 

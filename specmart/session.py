@@ -11,7 +11,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_ROOT_CONF = "specmart.output.root"
 LAKE_ROOT_CONF = "specmart.lake.root"
@@ -55,6 +56,21 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the reliable checkpoint folder and return it read from there.
+
+    The rows are kept (spilling to disk if needed) while the checkpoint is
+    written, so the input is computed once rather than once for the action and
+    again for the checkpoint file.
+    """
+    checkpoint_dir(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
+
+
 def output_root(spark: SparkSession) -> str:
     """Folder under which the table-folder entry points write their outputs."""
     configured = spark.conf.get(OUTPUT_ROOT_CONF, None)
