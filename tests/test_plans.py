@@ -46,3 +46,12 @@ def test_reports_do_not_depend_on_partitioning(spark, tables):
                for n in (1, 4, 13)}
     clean.unpersist()
     assert len(results) == 1
+
+
+def test_key_aggregates_stay_hash_based(spark, small_tables):
+    from specmart.plans import raw
+    for df in (profiles.repeated_spec_lines(spark, small_tables),
+               reports.top10_avg_battery_by_brand(spark, small_tables),
+               raw.malformed_csv_lines(spark, small_tables),
+               profiles.brand_model_name_components(spark, small_tables)):
+        assert "SortAggregate" not in df._jdf.queryExecution().executedPlan().toString()
