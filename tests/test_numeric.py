@@ -65,3 +65,14 @@ def test_pearson_cases(spark):
     assert none.agg(pearson("x", "y")).first()[0] is None
     nan = spark.createDataFrame([(1.0, 2.0), (float("nan"), 3.0), (2.0, 5.0)], "x double, y double")
     assert math.isnan(nan.agg(pearson("x", "y")).first()[0])
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.integers(min_value=-10**7, max_value=10**7), min_size=1, max_size=30),
+       st.integers(min_value=1, max_value=400))
+def test_round_one_decimal_of_integer_means(spark, values, n):
+    # Means of integer speeds over n rows: exact halves such as 206.25 occur.
+    means = [v / n for v in values]
+    df = spark.createDataFrame([(m,) for m in means], "x double")
+    got = [r[0] for r in df.select(round_half_away(F.col("x"), 1)).collect()]
+    assert got == [exact_round(m, 1) for m in means]
