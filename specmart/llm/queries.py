@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from specmart.llm import html_text, language, tokenizer
+from specmart.llm import html_text, language, near_vectors, nearest, shingle_join, tokenizer
 from specmart.sources.tables import read_input
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -47,3 +47,18 @@ def document_tokens(spark: SparkSession, tables_dir: str, rank_file: str | None
         "doc_id", tokenizer.token_count(F.col("tokens")).alias("n_tokens"),
         F.sha2("tokens", 256).alias("ids_sha256"),
         F.sha2(tokenizer.decode(F.col("tokens"), ranks), 256).alias("decoded_sha256"))
+
+
+def vector_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate vectors of equal label, at a cosine of 0.93 or more."""
+    return near_vectors.near_duplicates(read_input(spark, tables_dir, "embeddings"))
+
+
+def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    return nearest.nearest_neighbours(read_input(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents whose four-word shingles have a Jaccard similarity of 0.85 or more."""
+    return shingle_join.similar_documents(read_input(spark, tables_dir, "documents"), size=4, percent=85)
