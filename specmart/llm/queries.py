@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from specmart.llm import html_text, language, near_vectors, nearest, shingle_join, tokenizer
+from specmart.llm import html_text, language, mixing, near_vectors, nearest, shingle_join, tokenizer
 from specmart.sources.tables import read_input
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -62,3 +62,8 @@ def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents whose four-word shingles have a Jaccard similarity of 0.85 or more."""
     return shingle_join.similar_documents(read_input(spark, tables_dir, "documents"), size=4, percent=85)
+
+
+def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words the mixture takes of every document."""
+    return mixing.mix_sources(read_input(spark, tables_dir, "documents"))
