@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from specmart.llm import html_text, language, mixing, near_vectors, nearest, shingle_join, tokenizer
+from specmart.llm import (html_text, language, line_dedup, mixing, near_vectors, nearest, shingle_join,
+                          tokenizer)
 from specmart.sources.tables import read_input
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -67,3 +68,9 @@ def document_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words the mixture takes of every document."""
     return mixing.mix_sources(read_input(spark, tables_dir, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text without lines that nearly repeat an earlier line."""
+    return line_dedup.remove_repeated_lines(read_input(spark, tables_dir, "documents")).select(
+        "doc_id", F.col("_removed").cast("long").alias("n_removed"), "text")
