@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from specmart.llm import (html_text, language, line_dedup, mixing, near_vectors, nearest, shingle_join,
-                          tokenizer)
+from specmart.llm import (html_text, language, line_dedup, mixing, near_vectors, nearest, passage_dedup,
+                          shingle_join, tokenizer)
 from specmart.sources.tables import read_input
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -74,3 +74,9 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
     """Every document's text without lines that nearly repeat an earlier line."""
     return line_dedup.remove_repeated_lines(read_input(spark, tables_dir, "documents")).select(
         "doc_id", F.col("_removed").cast("long").alias("n_removed"), "text")
+
+
+def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word counts of every document and a digest of what is left without repeated passages."""
+    kept = passage_dedup.remove_repeated_passages(read_input(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
