@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from specmart.llm import (html_text, language, line_dedup, mixing, near_vectors, nearest, passage_dedup,
-                          shingle_join, tokenizer)
+from specmart.llm import (backoff_lm, html_text, language, line_dedup, mixing, near_vectors, nearest,
+                          passage_dedup, shingle_join, tokenizer)
 from specmart.sources.tables import read_input
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -80,3 +80,11 @@ def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) ->
     """Word counts of every document and a digest of what is left without repeated passages."""
     kept = passage_dedup.remove_repeated_passages(read_input(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probabilities of every document; a tenth is held out from training."""
+    docs = read_input(spark, tables_dir, "documents")
+    held_out = _remainder("doc_id", 10) == 0
+    scores = backoff_lm.score_texts(docs, ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
