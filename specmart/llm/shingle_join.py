@@ -68,99 +68,74 @@ def sign_documents(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInPandas(sign, "id long, n long, digest long, digest2 long, bands array<long>")
 
 
-class Node:
-    """A run of shingles shared by all sets below it."""
-
-    __slots__ = ("run", "children", "ends", "shortest", "longest", "only")
-
-    def __init__(self, run: np.ndarray, member: int, length: int):
-        self.run, self.children, self.ends = run, {}, []
-        self.shortest = self.longest = length
-        self.only: int | None = member  # a member while all below are connected
+class PrefixTree:
+    """Sets ordered by how common their items are, as a tree of shared beginnings.
 
+    Sorting the sets makes every node a range of neighbours, given by the lengths
+    of the beginnings that neighbours share. Items held by one set only cannot
+    overlap; they count in the sizes and are not stored.
+    """
 
-class PrefixTree:
-    """Ordered sets that find the linked components among those added before."""
-
-    def __init__(self, percent: int):
-        self.percent, self.parent, self.root = percent, {}, None
-        self.links: list[tuple[int, int]] = []
-
-    def find(self, member: int) -> int:
-        while self.parent[member] != member:
-            self.parent[member] = member = self.parent[self.parent[member]]
-        return member
-
-    def reaches(self, overlap: int, first: int, second: int) -> bool:
-        """Whether sets of these lengths with this overlap are similar enough."""
-        return overlap * (100 + self.percent) >= self.percent * (first + second)
-
-    def add(self, member: int, items: np.ndarray) -> None:
-        """Link a set with similar earlier ones not connected to it yet, then store it."""
-        self.parent[member] = member
-        if self.root is None:
-            self.root = Node(items[:0], member, len(items))
-        else:
-            self._link(member, items)
-        self._store(member, items)
-
-    def _link(self, member: int, items: np.ndarray) -> None:
-        stack = [(self.root, 0, 0)]
+    def __init__(self, sets: list[np.ndarray], components: np.ndarray):
+        items, places, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        ranks = np.empty(len(items), np.int64)
+        ranks[np.argsort(-counts, kind="stable")] = np.arange(len(items))
+        self.width = int((counts > 1).sum())
+        starts = np.cumsum([0, *map(len, sets)])
+        kept = [np.sort(own[own < self.width]) for own in
+                (ranks[places[i:j]] for i, j in zip(starts[:-1], starts[1:]))]
+        order = sorted(range(len(sets)), key=lambda i: kept[i].astype(">u4").tobytes())
+        self.order, self.sets = np.array(order), [kept[i] for i in order]
+        self.sizes = np.array([len(sets[i]) for i in order])
+        self.lengths = np.array(list(map(len, self.sets)))
+        self.components = components[self.order].copy()
+        self.shared = np.zeros(len(sets), np.int64)
+        for i, (one, two) in enumerate(zip(self.sets, self.sets[1:]), 1):
+            length = min(len(one), len(two))
+            differ = one[:length] != two[:length]
+            self.shared[i] = np.argmax(differ) if differ.any() else length
+
+    def join(self, percent: int) -> list[tuple[int, int]]:
+        """Pairs of set numbers that connect all similar sets of different components."""
+        links: list[tuple[int, int]] = []
+        step = max(1, min(1024, 64_000_000 // max(1, self.width)))
+        for start in range(0, len(self.sets), step):
+            self._join_some(np.arange(start, min(start + step, len(self.sets))), percent, links)
+        return [(int(self.order[a]), int(self.order[b])) for a, b in links]
+
+    def _join_some(self, asked: np.ndarray, percent: int, links: list[tuple[int, int]]) -> None:
+        """Traverse the tree once for many sets, each with its overlap so far."""
+        held = np.zeros((self.width, len(asked)), np.bool_)
+        for column, i in enumerate(asked):
+            held[self.sets[i], column] = True
+        changes = np.concatenate(([0], np.cumsum(self.components[1:] != self.components[:-1])))
+        stack = [(0, len(self.sets), 0, np.arange(len(asked)), np.zeros(len(asked), np.int64))]
         while stack:
-            node, overlap, depth = stack.pop()
-            if node.only is not None and self.find(node.only) == self.find(member):
+            low, high, depth, active, overlap = stack.pop()
+            if changes[low] == changes[high - 1]:  # all below are connected
+                apart = self.components[asked[active]] != self.components[low]
+                active, overlap = active[apart], overlap[apart]
+            if not len(active):
                 continue
-            left = len(items)
-            if len(node.run):
-                places = np.searchsorted(items, node.run)
-                overlap += int((items[np.minimum(places, len(items) - 1)] == node.run).sum())
-                depth += len(node.run)
-                left -= int(np.searchsorted(items, node.run[-1], side="right"))
-            length = min(max(depth + left, node.shortest), node.longest)
-            if not self.reaches(overlap + min(left, length - depth), len(items), length):
+            end = int(self.shared[low + 1:high].min()) if high - low > 1 else int(self.lengths[low])
+            if end > depth:
+                overlap = overlap + held[self.sets[low][depth:end]][:, active].sum(axis=0)
+            reach = np.minimum(self.lengths[asked[active]], overlap + int(self.lengths[low:high].max()) - end)
+            able = reach * (100 + percent) >= percent * (self.sizes[asked[active]] + int(self.sizes[low:high].min()))
+            active, overlap = active[able], overlap[able]
+            if not len(active):
                 continue
-            if node.ends and self.reaches(overlap, len(items), depth):
-                self.links.append((member, node.ends[0]))
-                self.parent[self.find(member)] = self.find(node.ends[0])
-            stack.extend((child, overlap, depth) for child in node.children.values())
-            own = node.children.get(int(items[depth])) if depth < len(items) else None
-            if own is not None:
-                stack.append((own, overlap, depth))  # the likeliest branch first
-
-    def _store(self, member: int, items: np.ndarray) -> None:
-        node, depth = self.root, 0
-        while True:
-            node.shortest, node.longest = min(node.shortest, len(items)), max(node.longest, len(items))
-            if node.only is not None and self.find(node.only) != self.find(member):
-                node.only = None
-            rest = items[depth:]
-            same = node.run[:len(rest)] == rest[:len(node.run)]
-            shared = len(same) if same.all() else int(np.argmin(same))
-            if shared < len(node.run):
-                self._split(node, shared, depth, member)
-            depth += shared
-            if depth == len(items):
-                node.ends.append(member)
-                return
-            child = node.children.get(int(items[depth]))
-            if child is None:
-                child = node.children[int(items[depth])] = Node(items[depth:], member, len(items))
-                child.ends.append(member)
-                return
-            node = child
-
-    def _split(self, node: Node, shared: int, depth: int, member: int) -> None:
-        """Cut a node's run; its lower part keeps what hangs below."""
-        lower = Node(node.run[shared:], member, 0)
-        lower.children, lower.ends = node.children, node.ends
-        below = list(lower.children.values())
-        ends = [depth + len(node.run)] if lower.ends else []
-        lower.shortest = min(ends + [c.shortest for c in below])
-        lower.longest = max(ends + [c.longest for c in below])
-        members = lower.ends[:1] + [c.only for c in below]
-        roots = {None if m is None else self.find(m) for m in members}
-        lower.only = members[0] if len(roots) == 1 else None
-        node.run, node.children, node.ends = node.run[:shared], {int(lower.run[0]): lower}, []
+            while low < high and self.lengths[low] == end:
+                near = overlap * (100 + percent) >= percent * (self.sizes[asked[active]] + self.sizes[low])
+                for i in asked[active[near]]:
+                    if self.components[i] != self.components[low]:
+                        links.append((i, low))
+                        self.components[self.components == self.components[i]] = self.components[low]
+                        changes = np.concatenate(([0], np.cumsum(self.components[1:] != self.components[:-1])))
+                low += 1
+            if low < high:
+                cuts = [low, *(low + 1 + np.flatnonzero(self.shared[low + 1:high] == end)), high]
+                stack.extend((i, j, end, active, overlap) for i, j in zip(cuts[:-1], cuts[1:]))
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -187,17 +162,17 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     sets = materialize(texts.join(wanted, "id").mapInPandas(pack, "head long, items binary"))
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
-        tree = PrefixTree(percent)
-        for head, items in sorted(zip(rows["head"], rows["items"])):
-            tree.add(head, np.frombuffer(items, dtype=np.uint64))
-        return pd.DataFrame(tree.links, columns=["a", "b"], dtype="int64")
+        heads = rows["head"].to_numpy()
+        tree = PrefixTree([np.frombuffer(items, dtype=np.uint64) for items in rows["items"]],
+                          rows["component"].to_numpy())
+        return pd.DataFrame([(heads[a], heads[b]) for a, b in tree.join(percent)], columns=["a", "b"], dtype="int64")
 
     links = None
     found = classes.select("head", F.col("head").alias("component"))
     for first, last in ((0, FIRST_BANDS), (FIRST_BANDS, BANDS)):
         members = keys.where(F.col("band").between(first, last - 1)).join(found, "head")
         blocks = split_groups(members, "key", "head", "component", "n", BLOCK_SHINGLES)
-        new = (blocks.join(sets, "head").select("key", "low", "high", "head", "items")
+        new = (blocks.join(sets, "head").select("key", "low", "high", "head", "component", "items")
                .groupBy("key", "low", "high").applyInPandas(link, "a long, b long"))
         links = materialize(new if links is None else new.unionByName(links))
         reached = connected_components(links).withColumnRenamed("id", "head")
