@@ -88,33 +88,40 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """Ranges of words (``doc``, ``low``, ``high`` exclusive) covered by repeated passages."""
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
 
+    # A stretch is shorter than 16 passages, so its start and length fit one number.
     def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [find_stretches(hash_words(text)) for text in batch["text"]]
             keys, starts, counts = map(np.concatenate, zip(*found)) if found else ([], [], [])
             yield pd.DataFrame({"key": keys, "doc": np.repeat(batch["doc"], [len(f[0]) for f in found]),
-                                "start": starts, "n": counts})
+                                "place": np.multiply(starts, 16) + counts})
 
-    marks = texts.mapInPandas(mark, "key long, doc long, start int, n int")
+    marks = texts.mapInPandas(mark, "key long, doc long, place long")
     shared = marks.groupBy("key").count().where("count > 1").select("key")
     places = materialize(marks.join(shared, "key").groupBy("doc").agg(
-        F.collect_list(F.struct("key", "start", "n")).alias("places"), F.sum(F.col("n") + PASSAGE).alias("symbols")))
+        F.collect_list("place").alias("places"), F.sum(F.col("place") % 16 + PASSAGE).alias("symbols")))
     indexes = 1 + (places.agg(F.sum("symbols")).first()[0] or 0) // INDEX_SYMBOLS
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for doc, text, stretches in zip(batch["doc"], batch["text"], batch["places"]):
-                symbols = hash_ngrams(hash_words(text), SYMBOL).astype(np.uint32)
-                rows += [(p["key"], doc, p["start"], p["n"],
-                          symbols[p["start"]:p["start"] + p["n"] + PASSAGE - SYMBOL].tobytes()) for p in stretches]
+                if stretches is None:
+                    continue
+                words = hash_words(text)
+                symbols, groups = hash_ngrams(words, SYMBOL).astype(np.uint32), hash_ngrams(words, ANCHOR)
+                for start, n in zip(*np.divmod(stretches, 16)):
+                    anchors = groups[start:start + PASSAGE - ANCHOR + 1]
+                    rows.append((anchors.min().view(np.int64), doc, start, n,
+                                 symbols[start:start + n + PASSAGE - SYMBOL].tobytes()))
             found = pd.DataFrame(rows, columns=["key", "doc", "start", "n", "symbols"]).sort_values(["doc", "start"])
             again = found["symbols"].duplicated()
             found.loc[again, "key"] = found.loc[again, "doc"]  # settled, so any index may pass it on
             found["symbols"] = found["symbols"].where(~again, None)
             yield found
 
-    return (texts.join(places.select("doc", "places"), "doc")
+    # A left join, so that the texts are shuffled once for this and for the removal.
+    return (texts.join(places.select("doc", "places"), "doc", "left")
             .mapInPandas(cut, "key long, doc long, start int, n int, symbols binary")
             .groupBy(F.pmod(F.xxhash64("key"), F.lit(indexes)).alias("index"))
             .applyInPandas(find_repeats, "doc long, low long, high long"))
