@@ -59,8 +59,8 @@ def exact_mean(col: Column | str, scale: int = 6, precision: int = 18) -> Column
 
     Values are summed as ``decimal(precision, scale)``, which is exact for
     measures typed with up to ``scale`` decimals, so every partitioning gives
-    the same double. NULLs are ignored; any NaN makes the mean NaN; a value the
-    decimal cannot hold (infinite or too large) falls back to Spark's ``avg``.
+    the same double. What the decimals leave out is summed besides, so finer and
+    larger values count in full. NULLs are ignored; any NaN makes the mean NaN.
     Returns NULL for a group without values.
     """
     c = F.col(col) if isinstance(col, str) else col
@@ -68,13 +68,12 @@ def exact_mean(col: Column | str, scale: int = 6, precision: int = 18) -> Column
     dec = as_double.try_cast(DecimalType(precision, scale))
     n = F.count(c)
     has_nan = F.max(F.isnan(as_double))
-    not_exact = F.count_if(c.isNotNull() & ~F.isnan(as_double) & dec.isNull())
-    exact = F.sum(dec).cast("double") / n
+    rest = F.sum(as_double - F.coalesce(dec.cast("double"), F.lit(0.0)))
+    mean = (F.coalesce(F.sum(dec).cast("double"), F.lit(0.0)) + rest) / n
     return (
         F.when(n == 0, F.lit(None).cast("double"))
         .when(has_nan, F.lit(_NAN))
-        .when(not_exact > 0, F.avg(as_double))
-        .otherwise(exact)
+        .otherwise(mean)
     )
 
 

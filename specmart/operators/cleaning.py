@@ -37,7 +37,10 @@ def positive_condition(cols: Iterable[str]):
 
 def filter_positive(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     """Keep rows whose columns are all > 0."""
-    return df.where(positive_condition(cols))
+    # Plain comparisons, which reach the Parquet scan.
+    for c in cols:
+        df = df.where(F.col(c) > 0)
+    return df
 
 
 def convert_units(df: DataFrame, renames: Iterable[tuple[str, str]] | Mapping[str, str],

@@ -9,6 +9,8 @@ Lineage is cut with a reliable checkpoint every few rounds.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from specmart.operators.modeling import assign_surrogate_key
 from specmart.session import checkpoint_dir, materialize
 
 
-def bipartite_components(edges: DataFrame, node: str, value: str, max_rounds: int = 100,
+def bipartite_components(edges: DataFrame, node: str, value: str,
                          checkpoint_every: int = 3) -> DataFrame:
     """Component label of every node: the smallest node in its component.
 
@@ -30,7 +32,7 @@ def bipartite_components(edges: DataFrame, node: str, value: str, max_rounds: in
     pairs = materialize(named.join(ids, "name").select("n", "v"))
     labels = ids.select("n", F.col("n").alias("label"))
     cached = None
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         by_value = pairs.join(labels, "n").groupBy("v").agg(F.min("label").alias("vlabel"))
         candidate = pairs.join(by_value, "v").groupBy("n").agg(F.min("vlabel").alias("cand"))
         updated = labels.join(candidate, "n", "left").select(

@@ -14,11 +14,10 @@ from specmart.sources.tables import latest_source_file, spec_rows
 
 
 def publish_latest_processed(spark: SparkSession, processed_dir: str, lake: str,
-                             dataset: str = "ecar") -> DataFrame:
-    """Copy the processed table whose name sorts last to
+                             dataset: str = "ecar", name: str | None = None) -> DataFrame:
+    """Copy the processed table ``name``, or else the one whose name sorts last, to
     ``<lake>/processed/<dataset>/<name>``, replacing the previous copy."""
-    names = [e.name for e in fs.list_entries(spark, processed_dir)]
-    name = latest_entry_name(names)
+    name = name or latest_entry_name([e.name for e in fs.list_entries(spark, processed_dir)])
     source = f"{processed_dir.rstrip('/')}/{name}"
     return publish_table(spark, source, lake_path(lake, "processed", dataset, name))
 
@@ -37,4 +36,4 @@ def publish_processed_to_lake(spark: SparkSession, tables_dir: str,
     processed = f"{out}/processed"
     write_parquet(latest_clean(spark, tables_dir), f"{processed}/processed_{stem(name)}")
     lake = lake_root(spark) or f"{out}/lake"
-    return publish_latest_processed(spark, processed, lake)
+    return publish_latest_processed(spark, processed, lake, name=f"processed_{stem(name)}")

@@ -133,7 +133,7 @@ def isolate_bad_files(spark: SparkSession, paths: Iterable[str]) -> tuple[dict[s
             status.append((name, stem, encoding, "landed", None))
         except Exception as err:  # a bad file is reported and skipped
             log.error("Error reading %s: %s", name, err)
-            status.append((name, stem, None, "failed", str(err)[:500]))
+            status.append((name, stem, None, "failed", str(err)))
     schema = "file_name string, stem string, encoding string, status string, error string"
     return datasets, spark.createDataFrame(status, schema)
 

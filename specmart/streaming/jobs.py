@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from specmart import fs
 from specmart.functions.numeric import exact_mean
 from specmart.operators.cleaning import clean_specs
 from specmart.operators.quality import rule_counts, rule_results, spec_rules
@@ -30,21 +31,18 @@ def stream_table(spark: SparkSession, source_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` in ``source_dir``.
 
-    Files named ``<name>.parquet`` or ``<name>*.parquet`` are picked up as they
-    appear; the schema is taken from the files already there.
+    A table stored as a folder is streamed from its part files; otherwise files
+    named ``<name>*.parquet`` are picked up as they appear. The schema is taken
+    from the files already there.
     """
-    schema = spark.read.parquet(table_path(source_dir, name)).schema \
-        if _single_file(spark, source_dir, name) else \
-        spark.read.option("pathGlobFilter", f"{name}*.parquet").parquet(source_dir).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    folder, files = source_dir, f"{name}*.parquet"
+    if any(e.is_dir and e.name == f"{name}.parquet" for e in fs.list_entries(spark, source_dir)):
+        folder, files = table_path(source_dir, name), "*.parquet"
+    schema = spark.read.option("pathGlobFilter", files).parquet(folder).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", files)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
-
-
-def _single_file(spark: SparkSession, source_dir: str, name: str) -> bool:
-    from specmart import fs
-    return fs.exists(spark, table_path(source_dir, name))
+    return reader.parquet(folder)
 
 
 def _drain(writer, checkpoint: str) -> None:
