@@ -4,8 +4,9 @@ Documents with equal shingle sets form one class. Classes that agree on a band
 of min-hashes meet in a group; there a prefix tree of the ordered sets is
 traversed once per set, sharing the overlap of common beginnings and leaving
 out branches whose remaining length can no longer reach the similarity. Every
-link is decided by the exact overlap. Two documents at the least similarity
-miss each other in all bands with a probability below one in a million.
+link is decided by the exact overlap. Two documents at a similarity
+of 0.85 miss each other in all bands with a probability below one in a million, at
+0.8 below one in ten thousand.
 
 Only links between documents that are not connected yet can change the result,
 so groups already connected by the first bands are not compared again.
