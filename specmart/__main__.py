@@ -14,6 +14,7 @@ import sys
 
 from specmart.plans import daily, profiles, reports
 from specmart.session import build_session
+from specmart.settings import DATASET
 
 REPORTS = {
     "top10_longest_range": reports.top10_longest_range,
@@ -32,7 +33,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--tables", required=True, help="folder of the input Parquet tables")
     run.add_argument("--root", required=True, help="folder of the output zones")
     run.add_argument("--lake", default=None, help="lake URI for the load stage")
-    run.add_argument("--dataset", default="ecar")
+    run.add_argument("--dataset", default=DATASET)
     rep = sub.add_parser("report", help="compute one report and write it as Parquet")
     rep.add_argument("name", choices=sorted(REPORTS))
     rep.add_argument("--tables", required=True)

@@ -11,9 +11,6 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Splits a CSV line on the commas that are followed by an even number of double
-# quotes, i.e. the commas outside quoted fields of a line with balanced quotes.
-CSV_SPLIT_PATTERN = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
 _PLAIN_INTEGER = r"^[+-]?[0-9]+$"
 _PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
@@ -58,11 +55,17 @@ def _regex_literal(text: str) -> str:
 def split_csv_line(line: Column) -> Column:
     """Array of the raw fields of one CSV line; quotes are still in place.
 
-    Lines without a double quote take a plain split; only quoted lines pay for
-    the quote-aware pattern.
+    A quote opens or closes a quoted part, reading from the left, so a quote that is
+    never closed keeps the rest of the line in one field. Lines without a double
+    quote take a plain split. In the others, every other piece between quotes is
+    unquoted; its commas are marked as ``"c`` and the quotes themselves as ``"q``,
+    which no piece can hold, so the marked line splits in linear time.
     """
-    return F.when(line.contains('"'), F.split(line, CSV_SPLIT_PATTERN, -1)) \
-        .otherwise(F.split(line, ",", -1))
+    marked = F.array_join(
+        F.transform(F.split(line, '"', -1), lambda piece, i: F.when(
+            i % 2 == 0, F.replace(piece, F.lit(","), F.lit('"c'))).otherwise(piece)), '"q')
+    quoted = F.transform(F.split(marked, '"c', -1), lambda field: F.replace(field, F.lit('"q'), F.lit('"')))
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", -1))
 
 
 def unquote_field(field: Column) -> Column:

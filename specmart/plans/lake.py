@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from specmart import fs
 from specmart.plans.snapshots import latest_clean, stem
 from specmart.session import lake_root, new_run_dir
+from specmart.settings import DATASET
 from specmart.sinks.files import write_parquet
 from specmart.sinks.lake import lake_path, publish_table
 from specmart.sources.files import latest_entry_name
@@ -14,7 +15,7 @@ from specmart.sources.tables import latest_source_file, spec_rows
 
 
 def publish_latest_processed(spark: SparkSession, processed_dir: str, lake: str,
-                             dataset: str = "ecar", name: str | None = None) -> DataFrame:
+                             dataset: str = DATASET, name: str | None = None) -> DataFrame:
     """Copy the processed table ``name``, or else the one whose name sorts last, to
     ``<lake>/processed/<dataset>/<name>``, replacing the previous copy."""
     name = name or latest_entry_name([e.name for e in fs.list_entries(spark, processed_dir)])

@@ -61,10 +61,10 @@ def write_if_valid(clean: DataFrame, path: str, report_path: str,
     finally:
         results.unpersist()
     if not all(passed):
-        log.error("Data validation failed; see %s", report_path)
-        raise ValidationError("Data validation failed!")
+        broken = passed.count(False)
+        raise ValidationError(f"{broken} of {len(passed)} checks failed, so {path} was not written; see {report_path}")
     write_parquet(clean, path)
-    log.info("Cleaned data saved to %s", path)
+    log.info("%s replaced after %d passing checks", path, len(passed))
     return results
 
 
@@ -93,9 +93,13 @@ def quarantine_beside(report_path: str) -> str:
 
 # Entry points over a folder of input tables ---------------------------------
 
-def validate_spec_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The eight checks on the latest cleaned snapshot, one row per check."""
-    return run_suite(latest_clean(spark, tables_dir)).select(*SUITE_COLUMNS)
+def validate_spec_suite(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The eight checks on the latest cleaned snapshot, one row per check; the JSON
+    report is saved too."""
+    results = run_suite(latest_clean(spark, tables_dir))
+    results = spark.createDataFrame(results.collect(), results.schema)  # one row per check
+    write_json_report(report_document(results), f"{out_dir or new_run_dir(spark, 'validation')}/validation_report.json")
+    return results.select(*SUITE_COLUMNS)
 
 
 def validation_report_summary(spark: SparkSession, tables_dir: str,
@@ -103,7 +107,7 @@ def validation_report_summary(spark: SparkSession, tables_dir: str,
     """Suite verdict and counts of passing checks; the JSON report is saved too."""
     results = run_suite(latest_clean(spark, tables_dir))
     out = out_dir or new_run_dir(spark, "validation")
-    write_json_report(report_document(results), f"{out}/ecar_validation_report.json")
+    write_json_report(report_document(results), f"{out}/validation_report.json")
     return suite_summary(results)
 
 
@@ -117,7 +121,7 @@ def transform_validate_latest(spark: SparkSession, tables_dir: str,
     out = out_dir or new_run_dir(spark, "transform")
     try:
         return transform_and_validate(spark, tables_dir, f"{out}/processed",
-                                      f"{out}/expectations/ecar_validation_report.json")
+                                      f"{out}/expectations/validation_report.json")
     except ValidationError as err:
         log.warning("transform gate rejected the batch: %s", err)
         return latest_clean(spark, tables_dir)
@@ -137,7 +141,7 @@ def quarantine_failed_rows(spark: SparkSession, tables_dir: str,
     as a table beside the validation report."""
     clean = latest_clean(spark, tables_dir)
     out = out_dir or new_run_dir(spark, "quarantine")
-    report = f"{out}/expectations/ecar_validation_report.json"
+    report = f"{out}/expectations/validation_report.json"
     write_json_report(report_document(run_suite(clean)), report)
     path = quarantine_beside(report)
     write_parquet(quarantine(clean, spec_rules(), QUARANTINE_KEEP), path)

@@ -102,9 +102,9 @@ def save_report_lines(lines: DataFrame, out_dir: str, names: list[str]) -> dict[
 def log_correlation(value: float | None) -> None:
     """Log the correlation to three decimals; NULL or NaN never stops the job."""
     if value is None or (isinstance(value, float) and math.isnan(value)):
-        log.info("Correlation between battery size and range: undefined (%s)", value)
+        log.info("battery capacity and range: no correlation defined (%s)", value)
     else:
-        log.info("Correlation between battery size and range: %.3f", value)
+        log.info("battery capacity and range correlate at %.3f", value)
 
 
 def analyze(spark: SparkSession, vehicle_full: DataFrame, out_dir: str) -> DataFrame:
@@ -146,24 +146,34 @@ def analyze(spark: SparkSession, vehicle_full: DataFrame, out_dir: str) -> DataF
 
 # Entry points over a folder of input tables ---------------------------------
 
-def top10_longest_range(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ten longest-range vehicles of the latest cleaned snapshot."""
-    return longest_range(latest_clean(spark, tables_dir))
+def _saved(spark: SparkSession, name: str, report: DataFrame, out_dir: str | None) -> DataFrame:
+    """The ten rows of a report, also saved as ``<name>.csv``."""
+    rows = spark.createDataFrame(report.collect(), report.schema)
+    save_reports({name: rows}, out_dir or new_run_dir(spark, "analysis"))
+    return rows
 
 
-def top10_avg_battery_by_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ten brands with the largest average battery of the latest cleaned snapshot."""
-    return top_avg_battery(latest_clean(spark, tables_dir))
+def top10_longest_range(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ten longest-range vehicles of the latest cleaned snapshot, saved as CSV too."""
+    return _saved(spark, "top_longest_range", longest_range(latest_clean(spark, tables_dir)), out_dir)
 
 
-def top10_avg_speed_by_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ten brands with the highest average top speed of the latest cleaned snapshot."""
-    return top_avg_speed(latest_clean(spark, tables_dir))
+def top10_avg_battery_by_brand(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ten brands with the largest average battery of the latest cleaned snapshot, saved as CSV too."""
+    return _saved(spark, "avg_battery_by_brand", top_avg_battery(latest_clean(spark, tables_dir)), out_dir)
+
+
+def top10_avg_speed_by_brand(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ten brands with the highest average top speed of the latest cleaned snapshot, saved as CSV too."""
+    return _saved(spark, "avg_speed_by_brand", top_avg_speed(latest_clean(spark, tables_dir)), out_dir)
 
 
 def battery_range_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Battery–range correlation of the latest cleaned snapshot."""
-    return battery_range(latest_clean(spark, tables_dir))
+    """Battery–range correlation of the latest cleaned snapshot; the value is logged."""
+    found = battery_range(latest_clean(spark, tables_dir))
+    found = spark.createDataFrame(found.collect(), found.schema)
+    log_correlation(found.first()["correlation"])
+    return found
 
 
 def report_csv_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -7,9 +7,12 @@ literal filter, so the Parquet scan skips the other snapshots.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from specmart import fs
 from specmart.functions.text import extract_number, quantity_from_text
 from specmart.operators.cleaning import clean_specs, cleaning_outcome_columns
 from specmart.session import new_run_dir
@@ -62,7 +65,7 @@ def current_snapshot_name(listing: DataFrame) -> str:
     if name is None:
         raise FileNotFoundError("the snapshot folder holds no snapshot")
     if not name.endswith(SUPPORTED_SUFFIXES):
-        raise ValueError("Unsupported file format: only CSV and Parquet are supported")
+        raise ValueError(f"snapshot {name!r} cannot be read: its name must end in {' or '.join(SUPPORTED_SUFFIXES)}")
     return name
 
 
@@ -106,11 +109,19 @@ def clean_all_snapshots(spark: SparkSession, tables_dir: str, out_dir: str | Non
     """Clean every snapshot and write one processed table partitioned by snapshot.
 
     Dynamic partition overwrite replaces only the snapshots being written, so a
-    backfill of one snapshot leaves the others alone. Returns the written rows.
+    backfill of one snapshot leaves the others alone. A snapshot that keeps no row
+    any more is emptied. Returns the written rows.
     """
     out = out_dir or new_run_dir(spark, "processed_all") + "/processed"
     cleaned = all_clean(spark, tables_dir)
+    earlier = [e for e in fs.list_entries(spark, out) if "=" in e.name] if fs.exists(spark, out) else []
     write_parquet(cleaned, out, partition_by=["source_file"], dynamic_partitions=True)
+    if earlier:  # one folder per snapshot
+        read = {r[0] for r in spec_rows(spark, tables_dir).select("source_file").distinct().collect()}
+        kept = {r[0] for r in cleaned.select("source_file").distinct().collect()}
+        for entry in earlier:
+            if unquote(entry.name.split("=", 1)[1]) in read - kept:
+                cleaned.drop("source_file").limit(0).write.mode("overwrite").parquet(entry.path)
     return spark.read.schema(cleaned.schema).parquet(out).select(*cleaned.columns)
 
 

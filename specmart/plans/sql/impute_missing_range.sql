@@ -25,6 +25,6 @@ SELECT s.source_file, s.line_no, s.battery_capacity_kWh * 1000 / s.efficiency_wh
        (SELECT a FROM fit) + (SELECT b FROM fit) * (s.battery_capacity_kWh * 1000 / s.efficiency_wh_per_km)
            AS predicted_range_km
 FROM spec_rows s
-WHERE s.range_km IS NULL AND s.efficiency_wh_per_km > 0
+WHERE s.range_km IS NULL AND s.efficiency_wh_per_km <> 0
   AND isfinite(s.battery_capacity_kWh * 1000 / s.efficiency_wh_per_km)
   AND s.battery_capacity_kWh * 1000 / s.efficiency_wh_per_km > 0

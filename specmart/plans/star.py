@@ -86,19 +86,21 @@ def star_row_counts(spark: SparkSession, tables_dir: str, out_dir: str | None =
     out = out_dir or new_run_dir(spark, "modeled")
     clean = latest_clean(spark, tables_dir)
     tables = build_star(spark, clean, out)
-    model_only = build_fact(clean, tables["dim_model"], ("model",), FACT_KEY,
-                            VEHICLE_SPECS.fact_measures)
+    # A join on the model name alone repeats each row for every brand of that name.
+    per_model = clean.groupBy("model", "brand").agg(F.count(F.lit(1)).alias("n")).groupBy("model").agg(
+        (F.sum("n") * F.count(F.lit(1))).alias("n"))
     counts = {
         "cleaned_rows": clean,
         "dim_brand_rows": tables["dim_brand"],
         "dim_model_rows": tables["dim_model"],
         "fact_rows": tables["fact_vehicle_spec"],
-        "fact_rows_model_only": model_only,
+        "fact_rows_model_only": per_model,
         "vehicle_full_rows": vehicle_full(tables),
     }
     stacked = None
     for name, df in counts.items():
-        c = df.agg(F.lit(name).alias("table"), F.count(F.lit(1)).cast("long").alias("rows"))
+        rows = F.coalesce(F.sum("n"), F.lit(0)) if df is per_model else F.count(F.lit(1))
+        c = df.agg(F.lit(name).alias("table"), rows.cast("long").alias("rows"))
         stacked = c if stacked is None else stacked.unionByName(c)
     # Six one-row counts turned into the columns of one row.
     return stacked.groupBy().pivot("table", list(counts)).agg(F.first("rows"))

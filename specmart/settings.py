@@ -6,7 +6,7 @@ defaults the daily job uses so that a caller can override one of them.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 # Text values that pandas' CSV reader treats as missing by default; the raw
 # drops use the same list.
@@ -16,6 +16,9 @@ MISSING_VALUE_TOKENS: tuple[str, ...] = (
     "nan", "null",
 )
 
+#: Folder of the lake's zones that holds the published tables.
+DATASET = "vehicle_specs"
+
 # Drive layouts the quality suite accepts, compared exactly.
 DRIVETRAINS: tuple[str, ...] = ("FWD", "RWD", "AWD", "4WD")
 
@@ -62,8 +65,6 @@ class SpecConfig:
         "width_m", "height_m", "cargo_volume_l", "towing_capacity_kg",
     )
     order_column: str = "line_no"
-    dataset: str = "ecar"
-    extra: dict = field(default_factory=dict)
 
 
 VEHICLE_SPECS = SpecConfig()

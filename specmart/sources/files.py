@@ -45,7 +45,7 @@ def read_table(spark: SparkSession, path: str, **csv_options) -> DataFrame:
         return read_csv(spark, path, **csv_options)
     if name.endswith(".parquet"):
         return read_parquet(spark, path)
-    raise ValueError("Unsupported file format: only CSV and Parquet are supported")
+    raise ValueError(f"{path} cannot be read: its name must end in .csv or .parquet")
 
 
 def latest_entry_name(names: Iterable[str]) -> str:
@@ -132,7 +132,7 @@ def isolate_bad_files(spark: SparkSession, paths: Iterable[str]) -> tuple[dict[s
             datasets[stem] = normalize_nulls(df)
             status.append((name, stem, encoding, "landed", None))
         except Exception as err:  # a bad file is reported and skipped
-            log.error("Error reading %s: %s", name, err)
+            log.error("%s was skipped: %s", path, err)
             status.append((name, stem, None, "failed", str(err)))
     schema = "file_name string, stem string, encoding string, status string, error string"
     return datasets, spark.createDataFrame(status, schema)
@@ -144,7 +144,7 @@ def read_csv_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     names = [e.name for e in fs.list_entries(spark, folder)
              if not e.is_dir and e.name.endswith(".csv")]
     if not names:
-        raise FileNotFoundError(f"No CSV file found in {folder}")
+        raise FileNotFoundError(f"{folder} holds no file whose name ends in .csv")
     datasets, _ = isolate_bad_files(spark, [f"{folder.rstrip('/')}/{n}" for n in sorted(names)])
     return datasets
 

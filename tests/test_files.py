@@ -63,7 +63,7 @@ def test_missing_value_tokens(spark):
 
 
 def test_publish_twice_keeps_one_copy(spark, scratch):
-    source, target = f"{scratch}/table", f"{scratch}/lake/processed/ecar/table"
+    source, target = f"{scratch}/table", f"{scratch}/lake/processed/vehicle_specs/table"
     spark.range(30).repartition(3).write.parquet(source)
     publish_table(spark, source, target)
     back = publish_table(spark, source, target)
@@ -103,5 +103,5 @@ def test_land_raw_and_optional_publish(spark, scratch):
         publish(spark, paths["a"], None, "raw")
     back = publish(spark, paths["a"], f"{scratch}/lake", "raw")
     assert back.collect()[0][0] == "x"
-    assert os.path.isdir(f"{scratch}/lake/raw/ecar/raw_a.parquet")
+    assert os.path.isdir(f"{scratch}/lake/raw/vehicle_specs/raw_a.parquet")
     assert publish(spark, f"{scratch}/missing", f"{scratch}/lake", "raw", required=False) is None

@@ -41,7 +41,7 @@ def test_components_match_union_find(spark, tables):
 
 
 def test_segment_classifier_beats_majority_on_held_out_rows(spark, tables):
-    rows = learning._complete_measures(all_clean(spark, tables)).where(F.col("segment").isNotNull())
+    rows = learning.with_measures(all_clean(spark, tables)).where(F.col("segment").isNotNull())
     train, test = rows.randomSplit([0.8, 0.2], seed=11)
     model = learning.segment_pipeline(seed=3).fit(train)
     scored = learning.predict_segment(model, test)
@@ -50,10 +50,15 @@ def test_segment_classifier_beats_majority_on_held_out_rows(spark, tables):
     assert accuracy > majority
 
 
-def test_kmeans_labels_every_complete_row(spark, tables):
+def test_every_row_without_a_segment_gets_one(spark, tables):
+    out = learning.segment_classifier(spark, tables)
+    assert out.count() == all_clean(spark, tables).where(F.col("segment").isNull()).count()
+    assert out.where(F.col("predicted_segment").isNull()).isEmpty()
+
+
+def test_kmeans_labels_every_cleaned_row(spark, tables):
     out = learning.spec_kmeans_segments(spark, tables, k=5)
-    complete = learning._complete_measures(latest_clean(spark, tables)).count()
-    assert out.count() == complete
+    assert out.count() == latest_clean(spark, tables).count()
     assert {r[0] for r in out.select("cluster").distinct().collect()} <= set(range(5))
 
 

@@ -21,8 +21,9 @@ def plan(df) -> str:
 
 
 def test_latest_snapshot_filter_is_pushed_and_columns_pruned(spark, tables):
-    text = plan(reports.top10_avg_battery_by_brand(spark, tables))
-    assert "PushedFilters: [IsNotNull(source_file), EqualTo(source_file," in text
+    text = plan(reports.top_avg_battery(latest_clean(spark, tables)))
+    pushed = next(line for line in text.splitlines() if "PushedFilters" in line)
+    assert all(f in pushed for f in ("EqualTo(source_file,", "GreaterThan(top_speed_kmh,0)", "GreaterThan(range_km,0)"))
     read_schema = [line for line in text.splitlines() if "ReadSchema" in line]
     assert read_schema and all("source_url" not in line and "cargo_volume_l" not in line
                                for line in read_schema)
@@ -30,7 +31,7 @@ def test_latest_snapshot_filter_is_pushed_and_columns_pruned(spark, tables):
 
 
 def test_suite_counts_in_one_scan(spark, tables):
-    text = plan(quality.validate_spec_suite(spark, tables))
+    text = plan(quality.run_suite(latest_clean(spark, tables)))
     tree = text.split("\n\n")[0]
     assert tree.count("Scan parquet") == 1
 
@@ -51,7 +52,7 @@ def test_reports_do_not_depend_on_partitioning(spark, tables):
 def test_key_aggregates_stay_hash_based(spark, small_tables):
     from specmart.plans import raw
     for df in (profiles.repeated_spec_lines(spark, small_tables),
-               reports.top10_avg_battery_by_brand(spark, small_tables),
+               top_avg_battery(latest_clean(spark, small_tables)),
                raw.malformed_csv_lines(spark, small_tables),
                profiles.brand_model_name_components(spark, small_tables)):
         assert "SortAggregate" not in df._jdf.queryExecution().executedPlan().toString()

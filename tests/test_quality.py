@@ -81,7 +81,7 @@ def test_gate_writes_report_and_keeps_earlier_output_on_failure(spark, scratch):
 
 def test_transform_job_writes_quarantine_beside_report(spark, tables, scratch):
     from specmart.plans.quality import transform_and_validate
-    report = f"{scratch}/expectations/ecar_validation_report.json"
+    report = f"{scratch}/expectations/validation_report.json"
     with pytest.raises(ValidationError):
         transform_and_validate(spark, tables, f"{scratch}/processed", report)
     assert os.path.exists(report)
