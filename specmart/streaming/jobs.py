@@ -21,7 +21,7 @@ from specmart.settings import VEHICLE_SPECS
 from specmart.sources.raw_drops import file_status, parse_drops
 from specmart.sources.tables import SPEC_LINES, SPEC_ROWS, table_path
 from specmart.streaming.sinks import BatchLog, KeyedTable
-from specmart.plans.raw import land_datasets
+from specmart.plans.raw import land_datasets, mark_failed
 
 STATUS_SCHEMA = ("file_name string, stem string, encoding string, status string, "
                  "row_count bigint, column_count int")
@@ -148,11 +148,12 @@ def ingest_raw_drops(spark: SparkSession, source_dir: str, out_dir: str,
     raw_dir = f"{out_dir}/raw_parquet"
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        header, data = parse_drops(batch)
-        status = file_status(header).cache()
+        facts, data = parse_drops(batch)
+        status = file_status(facts).cache()
+        unwritten: list[str] = []
         if status.where(F.col("status") == "landed").limit(1).count() > 0:
-            land_datasets(batch.sparkSession, header, data, status, raw_dir)
-        log.write(status, batch_id)
+            unwritten = list(land_datasets(batch.sparkSession, data, status, facts, raw_dir))
+        log.write(mark_failed(status, unwritten), batch_id)
         status.unpersist()
 
     _drain(lines.writeStream.foreachBatch(land), f"{out_dir}/checkpoint")

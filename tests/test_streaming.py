@@ -78,3 +78,17 @@ def test_ingest_raw_drops_matches_batch_extract(spark, tables, scratch):
     assert same(streamed, batch)
     again = jobs.ingest_raw_drops(spark, tables, f"{scratch}/stream")
     assert same(again, batch)
+
+
+def test_ingest_logs_files_that_could_not_be_written(spark, tables, scratch, monkeypatch):
+    write, lost = jobs.land_datasets, []
+
+    def lose_one(session, data, status, facts, out_dir):
+        errors = write(session, data, status, facts, out_dir)
+        lost.append(status.where("status = 'landed'").agg(F.min("stem")).first()[0])
+        return errors | {lost[-1]: "no space left"}
+
+    monkeypatch.setattr(jobs, "land_datasets", lose_one)
+    rows = {r["stem"]: r for r in jobs.ingest_raw_drops(spark, tables, f"{scratch}/stream").collect()}
+    assert lost and all(rows[stem]["status"] == "failed" and rows[stem]["row_count"] is None for stem in lost)
+    assert any(r["status"] == "landed" for r in rows.values())
