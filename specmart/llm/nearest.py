@@ -6,10 +6,14 @@ every table, and the exact inner products of the original vectors decide. On
 random 64-dimensional vectors, the hardest case, 4 tables with 32 probes find
 about 98 % of the true 20 nearest; raise either for more.
 
-Vectors of unequal norms get one more component that makes their norms equal, so
-that the nearest by angle are those with the largest inner product. Vectors that
-are null, zero or hold null or non-finite numbers take no part, and only vectors
-of equal length are compared.
+Buckets tell directions only, and a long vector can have a large inner product at
+a wide angle. So vectors are counted in narrow ranges of their norms. In a range of
+many vectors the nearest of a query are near by angle too, and hashing finds them;
+all vectors of the other ranges are compared with every query. A query for which
+hashing finds fewer than ``k`` neighbours is compared with all vectors.
+
+Vectors that are null, zero or hold null or non-finite numbers take no part, and
+only vectors of equal length are compared.
 """
 
 from __future__ import annotations
@@ -19,12 +23,16 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from specmart.llm.vectors import by_length, stack, usable
+from specmart.llm.vectors import stack, usable
 from specmart.session import materialize
 
 TABLES, PROBES = 4, 32
 #: Largest numbers of vectors and of queries that one task compares.
 BLOCK_VECTORS, BLOCK_QUERIES = 40_000, 20_000
+#: Norm ranges of up to this many vectors are compared whole.
+WHOLE_RANGE = 40_000
+#: Bucket of the vectors that every query is compared with.
+ALL = -1
 
 
 def rotate(rows: np.ndarray, table: int) -> np.ndarray:
@@ -76,46 +84,61 @@ def best_in_block(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataF
     return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
 
+def compare(asked: DataFrame, stored: DataFrame, k: int) -> DataFrame:
+    """The ``k`` nearest stored vectors of each query in every block of their common buckets."""
+    parts = (stored.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / BLOCK_VECTORS).cast("int").alias("row_parts"))
+             .join(asked.groupBy("bucket").agg(
+                 F.ceil(F.count(F.lit(1)) / BLOCK_QUERIES).cast("int").alias("query_parts")), "bucket"))
+
+    def dealt(side: DataFrame, member: str, own: str, other: str) -> DataFrame:
+        return (side.join(F.broadcast(parts), "bucket")  # one row per bucket
+                .withColumn(own, F.pmod(F.xxhash64(member), F.col(own)).cast("int"))
+                .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+                .groupBy("bucket", "row_parts", "query_parts"))
+
+    return dealt(asked, "query", "query_parts", "row_parts").cogroup(
+        dealt(stored, "id", "row_parts", "query_parts")).applyInPandas(
+            lambda queries, others: best_in_block(queries, others, k),
+            "query_id long, vec_id long, score double")
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id",
-                       vector_col: str = "embedding", tables: int = TABLES, probes: int = PROBES) -> DataFrame:
+                       vector_col: str = "embedding", tables: int = TABLES, probes: int = PROBES,
+                       whole_range: int = WHOLE_RANGE) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` nearest of each query row."""
-    rows = materialize(vectors.where(usable(F.col(vector_col))).select(
-        F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"), is_query.alias("asks")))
     squared = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    norms = rows.agg(F.min(squared), F.max(squared)).first()
-    largest = norms[1] or 0.0
-    extend = bool(largest) and norms[0] < 0.999 * largest
-    found = None
-    for length in by_length(rows, "vector"):
-        def buckets(count: int, query: bool):
-            @F.pandas_udf("array<int>")
-            def hashed(batch: pd.Series) -> pd.Series:
-                own = stack(batch)
-                if extend:
-                    rest = np.zeros(len(own)) if query else np.sqrt(np.maximum(0, largest - (own**2).sum(axis=1)))
-                    own = np.column_stack((own, rest))
-                return pd.Series(list(nearest_axes(own, count, tables).astype(np.int32)), index=batch.index)
-            return F.explode(hashed("vector")).alias("bucket")
+    # Eight ranges for each doubling of the norm.
+    norm_range = F.floor(4 * F.log2(F.greatest(F.lit(1e-300), F.least(F.lit(1e300), squared))))
+    rows = materialize(vectors.where(usable(F.col(vector_col))).select(
+        F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"), is_query.alias("asks"))
+        .withColumn("range", norm_range))
+    sizes = rows.groupBy(F.size("vector").alias("length"), "range").count().collect()
 
+    def buckets(count: int) -> Column:
+        @F.pandas_udf("array<int>")
+        def hashed(batch: pd.Series) -> pd.Series:
+            return pd.Series(list(nearest_axes(stack(batch), count, tables).astype(np.int32)), index=batch.index)
+        return hashed("vector")
+
+    found = None
+    for length in sorted({r["length"] for r in sizes}):
         same = rows.where(F.size("vector") == length)
-        stored = same.select("id", "vector", buckets(1, False))
-        asked = same.where("asks").select(F.col("id").alias("query"), F.col("vector").alias("wanted"),
-                                          buckets(probes, True))
-        parts = (stored.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / BLOCK_VECTORS).cast("int").alias("row_parts"))
-                 .join(asked.groupBy("bucket").agg(
-                     F.ceil(F.count(F.lit(1)) / BLOCK_QUERIES).cast("int").alias("query_parts")), "bucket"))
-
-        def dealt(side: DataFrame, member: str, own: str, other: str) -> DataFrame:
-            return (side.join(F.broadcast(parts), "bucket")  # one row per bucket
-                    .withColumn(own, F.pmod(F.xxhash64(member), F.col(own)).cast("int"))
-                    .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-                    .groupBy("bucket", "row_parts", "query_parts"))
-
-        best = dealt(asked, "query", "query_parts", "row_parts").cogroup(
-            dealt(stored, "id", "row_parts", "query_parts")).applyInPandas(
-                lambda queries, others: best_in_block(queries, others, k),
-                "query_id long, vec_id long, score double")
-        found = best if found is None else found.unionByName(best)
+        queries = same.where("asks").select(F.col("id").alias("query"), F.col("vector").alias("wanted"), "vector")
+        to_all = F.lit(ALL).alias("bucket")
+        large = [r["range"] for r in sizes if r["length"] == length and r["count"] > whole_range]
+        if large:
+            is_large = F.col("range").isin(large)
+            stored = same.where(is_large).select("id", "vector", F.explode(buckets(1)).alias("bucket")).unionByName(
+                same.where(~is_large).select("id", "vector", to_all))
+            asked = queries.select("query", "wanted", F.explode(
+                F.concat(buckets(probes), F.array(F.lit(ALL)))).alias("bucket"))
+            best = materialize(compare(asked, stored, k).distinct())
+            enough = best.groupBy("query_id").count().where(F.col("count") >= k)
+            queries = materialize(queries.join(enough, F.col("query") == F.col("query_id"), "left_anti"))
+            found = best if found is None else found.unionByName(best)
+        if not large or not queries.isEmpty():
+            best = compare(queries.select("query", "wanted", to_all), same.select("id", "vector", to_all), k)
+            found = best if found is None else found.unionByName(best)
     if found is None:
         found = rows.select(F.col("id").alias("query_id"), F.col("id").alias("vec_id"), F.lit(0.0).alias("score"))
     by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
