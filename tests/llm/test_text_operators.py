@@ -62,3 +62,24 @@ def test_page_text(spark, html, text):
     pages = spark.createDataFrame([(i, PAGE) for i in range(6)], "page_id int, html string")
     costs = html_text.fit_costs(pages)
     assert html_text.extract_text(html, costs) == text
+
+
+LONG = "Oaks and elms grow slowly in the old wood " * 5
+
+
+@pytest.mark.parametrize("html, text", [
+    (f'<body><div class="elementor-widget-wrap"><p>{LONG}</p></div></body>', LONG),
+    (f'<body><div class="layout has-sidebar"><p>{LONG}</p><div class="sidebar">More</div></div></body>', LONG),
+    (f'<body><div class="widget"><p>{LONG}</p></div><div class="site-footer">Legal</div></body>', LONG),
+    (f'<form><div><p>{LONG}</p></div></form>', LONG),
+    (f'<article><h2 id="related-work">Related work</h2><p>{LONG}</p></article>', f"Related work {LONG}"),
+    (f'<article><p>{LONG}</p></article><div id="comments"><p>{LONG * 9}</p></div>', LONG),
+    (f"<div><a>Home</a></div><article><h1>Tall trees</h1><div><p>{LONG}</p></div><div><p>The end.</p></div>"
+     "<ul><li><a>Oak</a></li><li><a>Elm</a></li></ul></article><div><a>Next</a></div>",
+     f"Tall trees {LONG} The end. Oak Elm"),
+    (f"<body><div><h1>Tall trees</h1><div><p>{LONG}</p></div><div><p>The end.</p></div></div></body>",
+     f"Tall trees {LONG} The end.")])
+def test_whole_article_is_kept(html, text):
+    costs = {tag: 2.4 for name in ("div", "a", "li", "ul") for tag in (name, f"/{name}")}
+    costs |= {tag: html_text.BORDER_COST for tag in ("article", "/article", "main", "/main")}
+    assert html_text.extract_text(html, costs) == " ".join(text.split())
