@@ -3,7 +3,8 @@
 Every source gets a share of all words by its weight, at most ``MOST_REPEATS``
 times its own words; what is cut off goes to the other sources by weight. A share
 is met by taking all documents of the source as often as it fits and then
-documents in a random order until the rest is filled.
+documents in a random order until the rest is filled, passing over those that are
+longer than what is left.
 
 The documents of a source form units in random order. A binary tree over the
 output shards splits the units drawn from all sources: at each node the left half
@@ -100,6 +101,51 @@ def split_among_shards(quotas: DataFrame, shards: int) -> DataFrame:
             .agg(F.transform(F.sort_array(F.collect_list("end")), lambda e: e["end"]).alias("ends")))
 
 
+def fill_rest(blocked: DataFrame, rest: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Documents that fill the ``rest`` words of every source (``own``).
+
+    Takes whole blocks in order, without documents longer than what is left, then the
+    longest documents of the next block that still fit. What is then left is less than
+    any document passed over; the blocks behind are searched for it in the same way.
+
+    Returns ``spans`` of blocks per source, each from after ``low`` to before ``high`` for
+    documents of up to ``most`` words, and the ids ``picked`` from the blocks between.
+    """
+    id_type = dict(blocked.dtypes)["id"]
+    fits = F.aggregate(
+        F.sort_array(F.collect_list(F.struct("size", "id")), asc=False),
+        F.struct(F.first("room").alias("left"), F.array().cast(f"array<{id_type}>").alias("ids")),
+        lambda s, d: F.when(d["size"] <= s["left"], F.struct(
+            (s["left"] - d["size"]).alias("left"), F.concat(s["ids"], F.array(d["id"])).alias("ids"))).otherwise(s))
+    state = rest.select("own", F.lit(-1).cast("long").alias("low"), F.col("rest").cast("double").alias("left"))
+    spans = picked = None
+    while True:
+        fitting = (blocked.select("source", "block", "size", "id")
+                   .join(state, F.col("source").eqNullSafe(F.col("own")))
+                   .where("block > low and size > 0 and size <= left"))
+        upto = F.sum("words").over(Window.partitionBy("own").orderBy("block"))
+        cuts = (fitting.groupBy("own", "low", "left", "block").agg(F.sum("size").alias("words"))
+                .withColumn("room", F.col("left") - upto + F.col("words"))
+                .groupBy("own", "low", "left")
+                .agg(F.min(F.when(F.col("words") > F.col("room"), F.struct("block", "room"))).alias("cut")))
+        cuts = materialize(cuts.select("own", "low", "left", "cut.block", "cut.room"))
+        span = cuts.select("own", "low", F.col("block").alias("high"), F.col("left").alias("most"))
+        at = cuts.where("block is not null").select(F.col("own").alias("o"), F.col("block").alias("at"), "room")
+        some = materialize(
+            fitting.join(at, F.col("own").eqNullSafe(F.col("o")) & (F.col("block") == F.col("at")))
+            .where("size <= room").groupBy("own", "at").agg(fits.alias("fit"))
+            .select("own", "at", F.col("fit.ids").alias("picked"), F.col("fit.left").alias("left")))
+        spans = span if spans is None else spans.unionByName(span)
+        picked = some if picked is None else picked.unionByName(some)
+        # Where nothing of a block fits, the search goes on behind it with the same room.
+        state = materialize(at.join(some.select(F.col("own").alias("s"), "left"), F.col("o").eqNullSafe(F.col("s")), "left")
+                            .select(F.col("o").alias("own"), F.col("at").alias("low"),
+                                    F.coalesce("left", "room").alias("left")).where("left >= 1"))
+        if state.isEmpty():
+            return (spans.groupBy("own").agg(F.collect_list(F.struct("low", "high", "most")).alias("spans")),
+                    picked.select("own", "at", "picked"))
+
+
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                 weights: tuple[int, ...] = (1, 2, 3), shards: int = SHARDS) -> DataFrame:
     """How often every document is taken and into which shards.
@@ -125,36 +171,26 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                .drop("own").withColumn("place", F.pmod(F.xxhash64("id", F.lit(11)), F.lit(1 << 40)) / (1 << 40))
                .withColumn("block", F.floor(F.col("place") * F.col("blocks"))))
 
-    # Whole blocks up to the rest of the share, then documents of the next block that still fit.
-    sums = blocked.groupBy("source", "block", "rest").agg(F.sum("size").alias("words"))
-    upto = F.sum("words").over(Window.partitionBy("source").orderBy("block"))
-    sums = materialize(sums.withColumn("left", F.col("rest") - upto + F.col("words"))
-                       .select("source", "block", "left", (F.col("words") <= F.col("left")).alias("whole")))
-    cut = sums.where("not whole and left > 0").select(F.col("source").alias("own"), F.col("block").alias("at"), "left")
-    fits = F.aggregate(
-        F.sort_array(F.collect_list(F.struct("size", "id")), asc=False),
-        F.struct(F.first("left").alias("left"), F.array().cast(f"array<{dict(sized.dtypes)['id']}>").alias("ids")),
-        lambda s, d: F.when(d["size"] <= s["left"], F.struct(
-            (s["left"] - d["size"]).alias("left"), F.concat(s["ids"], F.array(d["id"])).alias("ids"))).otherwise(s))
-    same_block = F.col("source").eqNullSafe(F.col("own")) & (F.col("block") == F.col("at"))
-    picked = (blocked.select("source", "block", "size", "id").join(cut, same_block)
-              .groupBy("own", "at").agg(fits["ids"].alias("picked")))
+    spans, picked = fill_rest(blocked, sources.select(F.col("source").alias("own"), "rest"))
 
-    # The last pass draws documents up to a place in their random order, so only the units before it.
-    last = F.ceil(F.coalesce(F.try_divide("rest", F.col("source_size")), F.lit(0)) * F.col("units"))
+    # The last pass takes part of the documents, so it gets that part of the units.
+    last = F.ceil(F.coalesce(F.try_divide("rest", F.col("source_size")), F.lit(0)) * F.col("units")).cast("int")
     quotas = sources.select("source", (F.col("units") * F.col("passes") + last).cast("int").alias("units"))
     ends = split_among_shards(quotas, shards).withColumnRenamed("source", "own")
-    dealt = (blocked.join(sums.where("whole").select(F.col("source").alias("s"), F.col("block").alias("b"),
-                                                     F.lit(True).alias("whole")),
-                          F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b")), "left")
-             .join(picked, same_block, "left").drop("own", "at")
-             .join(ends, F.col("source").eqNullSafe(F.col("own")), "left"))
-    once_more = F.coalesce("whole", F.array_contains("picked", F.col("id")), F.lit(False)).cast("int")
-    times = F.col("passes") + once_more
+    own_source = F.col("source").eqNullSafe(F.col("own"))
+    dealt = (blocked.join(spans, own_source, "left").drop("own")
+             .join(picked, own_source & (F.col("block") == F.col("at")), "left").drop("own", "at")
+             .join(ends, own_source, "left"))
+    whole = F.exists("spans", lambda s: (F.col("block") > s["low"]) & (F.col("size") <= s["most"])
+                     & (s["high"].isNull() | (F.col("block") < s["high"])))
+    once_more = (F.col("size") > 0) & (F.coalesce(whole, F.lit(False))
+                                       | F.coalesce(F.array_contains("picked", F.col("id")), F.lit(False)))
+    times = F.col("passes") + once_more.cast("int")
     unit = F.floor(F.col("place") * F.col("units")).cast("int")
+    last_unit = F.floor(F.pmod(F.xxhash64("id", F.lit(12)), F.lit(1 << 40)) / (1 << 40) * last).cast("int")
     slots = F.transform(F.filter(F.sequence(F.lit(0), times), lambda i: i < times),
                         lambda i: i * F.col("units") + F.when(
-                            i < F.col("passes"), F.pmod(unit + i * 37, F.col("units"))).otherwise(unit))
+                            i < F.col("passes"), F.pmod(unit + i * 37, F.col("units"))).otherwise(last_unit))
     return dealt.select(
         F.col("id").alias(id_col), "size", "source_size", "target", (F.col("size") * times).alias("taken"),
         F.transform(slots, lambda slot: F.least(

@@ -96,6 +96,23 @@ def test_mixture_meets_its_targets(docs):
     assert taken.columns == docs.columns and taken.count() == sum(len(r["shards"]) for r in rows)
 
 
+def test_long_documents_leave_no_share_unfilled(spark):
+    # Two sources of weights 1 and 2: the first one's share is less than its words, and one text exceeds it.
+    texts = [(i, "w " * (50_000 if i in (3, 400) else 100), "a") for i in range(1000)]
+    texts += [(1000 + i, "w " * 100, "b") for i in range(300)]
+    rows = mixing.mix_sources(spark.createDataFrame(texts, "doc_id long, text string, source string"),
+                              weights=(1, 3)).collect()
+    for low, high in ((0, 1000), (1000, 1300)):
+        own = [r for r in rows if low <= r["doc_id"] < high]
+        assert abs(sum(r["taken"] for r in own) - own[0]["target"]) <= 100
+    small = mixing.fill_rest(
+        spark.createDataFrame([(None, i // 250, 50_000 if i == 3 else 100, i) for i in range(1000)],
+                              "source string, block long, size long, id long"),
+        spark.createDataFrame([(None, 45_000.0)], "own string, rest double"))
+    spans, picked = small[0].first()["spans"], small[1].collect()
+    assert (spans[0]["low"], spans[0]["high"]) == (-1, 1) and sum(len(r["picked"]) for r in picked) == 201
+
+
 def test_probabilities_after_a_word_sum_to_one(spark):
     training = [(i, t) for i, t in enumerate(["a b a c", "a b b", "c a b", None])]
     asked = [(100 + i, w) for i, w in enumerate(["a", "b", "c", "unknown"])]
