@@ -10,7 +10,9 @@ corpus have no copy and go nowhere. Each index takes the remaining stretches of
 text of its own hashes and streams them against itself: a backward search finds
 all places of each passage, of which the first one keeps its words. Copies within
 a batch of documents are settled there, so frequent passages reach an index once
-per batch.
+per batch. Where the stretches of one least hash would overfill an index, as around
+a passage that many documents share, each of their passages goes to the index of its
+own hash.
 
 Null and blank texts have no words. Ids must be unique.
 """
@@ -84,8 +86,9 @@ def find_repeats(rows: pd.DataFrame) -> pd.DataFrame:
                          for name, parts in zip(("doc", "low", "high"), zip(*found))})
 
 
-def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Ranges of words (``doc``, ``low``, ``high`` exclusive) covered by repeated passages."""
+def deal_stretches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                   index_symbols: int = INDEX_SYMBOLS) -> DataFrame:
+    """Stretches that may hold repeated passages, with the ``index`` that each goes to."""
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
 
     # A stretch is shorter than 16 passages, so its start and length fit one number.
@@ -97,10 +100,14 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                                 "place": np.multiply(starts, 16) + counts})
 
     marks = texts.mapInPandas(mark, "key long, doc long, place long")
-    shared = marks.groupBy("key").count().where("count > 1").select("key")
+    symbols = F.col("place") % 16 + PASSAGE
+    shared = (marks.groupBy("key").agg(F.count(F.lit(1)).alias("count"), F.sum(symbols).alias("symbols"))
+              .where("count > 1").select("key", (F.col("symbols") > index_symbols).cast("long").alias("split")))
+    # Places carry in their last bit whether the stretch is split into its passages.
     places = materialize(marks.join(shared, "key").groupBy("doc").agg(
-        F.collect_list("place").alias("places"), F.sum(F.col("place") % 16 + PASSAGE).alias("symbols")))
-    indexes = 1 + (places.agg(F.sum("symbols")).first()[0] or 0) // INDEX_SYMBOLS
+        F.collect_list(F.col("place") * 2 + F.col("split")).alias("places"),
+        F.sum(F.when(F.col("split") == 1, F.col("place") % 16 * PASSAGE).otherwise(symbols)).alias("symbols")))
+    indexes = 1 + (places.agg(F.sum("symbols")).first()[0] or 0) // index_symbols
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -110,7 +117,12 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                     continue
                 words = hash_words(text)
                 symbols, groups = hash_ngrams(words, SYMBOL).astype(np.uint32), hash_ngrams(words, ANCHOR)
-                for start, n in zip(*np.divmod(stretches, 16)):
+                split = stretches % 2 == 1
+                passages = hash_ngrams(words, PASSAGE).view(np.int64) if split.any() else None
+                for start, n in zip(*np.divmod(stretches[split] // 2, 16)):
+                    rows.extend((passages[at], doc, at, 1, symbols[at:at + 1 + PASSAGE - SYMBOL].tobytes())
+                                for at in range(start, start + n))
+                for start, n in zip(*np.divmod(stretches[~split] // 2, 16)):
                     anchors = groups[start:start + PASSAGE - ANCHOR + 1]
                     rows.append((anchors.min().view(np.int64), doc, start, n,
                                  symbols[start:start + n + PASSAGE - SYMBOL].tobytes()))
@@ -123,7 +135,13 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     # A left join, so that the texts are shuffled once for this and for the removal.
     return (texts.join(places.select("doc", "places"), "doc", "left")
             .mapInPandas(cut, "key long, doc long, start int, n int, symbols binary")
-            .groupBy(F.pmod(F.xxhash64("key"), F.lit(indexes)).alias("index"))
+            .withColumn("index", F.pmod(F.xxhash64("key"), F.lit(indexes))))
+
+
+def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                      index_symbols: int = INDEX_SYMBOLS) -> DataFrame:
+    """Ranges of words (``doc``, ``low``, ``high`` exclusive) covered by repeated passages."""
+    return (deal_stretches(docs, id_col, text_col, index_symbols).drop("key").groupBy("index")
             .applyInPandas(find_repeats, "doc long, low long, high long"))
 
 

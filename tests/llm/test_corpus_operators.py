@@ -60,6 +60,20 @@ def test_repeated_passages(docs, texts):
     assert {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept"]) for r in found} == expected
 
 
+def test_passage_shared_by_many_documents_spreads_over_indexes(spark):
+    shared = [f"s{i}" for i in range(24)]
+    rows = [(i, " ".join([f"b{i}-{j}" for j in range(30)] + shared + [f"e{i}-{j}" for j in range(30)]))
+            for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    dealt = passage_dedup.deal_stretches(docs, index_symbols=4000).where("symbols is not null")
+    held = [r["n"] for r in dealt.groupBy("index").agg(F.sum(F.length("symbols") / 4).alias("n")).collect()]
+    assert max(held) <= 2 * 4000
+    found = {}
+    for r in passage_dedup.repeated_passages(docs, index_symbols=4000).collect():
+        found.setdefault(r["doc"], set()).update(range(r["low"], r["high"]))
+    assert found == {i: set(range(30, 54)) for i in range(1, 400)}
+
+
 def test_similar_documents(docs, texts):
     sets = {}
     for i, text in texts.items():
