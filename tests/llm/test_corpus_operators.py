@@ -110,6 +110,14 @@ def test_mixture_meets_its_targets(docs):
     assert taken.columns == docs.columns and taken.count() == sum(len(r["shards"]) for r in rows)
 
 
+def test_longer_contexts_decide_between_words(spark):
+    training = [(i, "x a b" if i % 2 else "y a c") for i in range(20)]
+    rows = spark.createDataFrame(training + [(100, "x a b"), (101, "x a c")], "doc_id long, text string")
+    score = {order: {r["doc_id"]: r["score"] for r in backoff_lm.score_texts(
+        rows, F.col("doc_id") < 100, order=order).where("doc_id >= 100").collect()} for order in (2, 3)}
+    assert abs(score[2][100] - score[2][101]) < 1e-9 and score[3][100] > score[3][101] + 0.5
+
+
 def test_long_documents_leave_no_share_unfilled(spark):
     # Two sources of weights 1 and 2: the first one's share is less than its words, and one text exceeds it.
     texts = [(i, "w " * (50_000 if i in (3, 400) else 100), "a") for i in range(1000)]
