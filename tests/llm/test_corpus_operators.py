@@ -99,6 +99,14 @@ def test_repeated_lines(docs, texts):
     assert kept[0] is None and kept[3] == "one two" and len(kept) == len(texts)
 
 
+def test_short_lines_are_removed_when_equal(spark):
+    texts = ["Share on Facebook\nred blue", "blue red\n\nShare on Facebook\nShare on", "no no no no no yes\n ",
+             "yes no\nred blue green\n ", "a b c d", "a b c d e"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_lines(docs).collect()}
+    assert kept == {0: texts[0], 1: "\nShare on", 2: texts[2], 3: "red blue green\n ", 4: texts[4], 5: ""}
+
+
 def test_mixture_meets_its_targets(docs):
     docs = docs.where("doc_id != 5")  # a text longer than the share of its source cannot be taken in part
     rows = mixing.mix_sources(docs).collect()
