@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from specmart.llm import (backoff_lm, html_text, language, line_dedup, mixing, near_vectors, nearest,
+from specmart.llm import (backoff_lm, fill_middle, html_text, language, line_dedup, mixing, near_vectors, nearest,
                           passage_dedup, shingle_join, tokenizer)
 from specmart.sources.tables import read_input
 
@@ -88,3 +88,11 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = _remainder("doc_id", 10) == 0
     scores = backoff_lm.score_texts(docs, ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def documents_with_moved_middles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document cut for fill-in-the-middle training, with digests of the result and of the text put back."""
+    made = fill_middle.fill_in_middle(read_input(spark, tables_dir, "documents"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                       fill_middle.digest("output").alias("output_sha256"),
+                       fill_middle.digest(fill_middle.restore("output", "form")).alias("restored_sha256"))
