@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from specmart.llm import (backoff_lm, fill_middle, html_text, language, line_dedup, mixing, near_vectors, nearest,
-                          passage_dedup, shingle_join, tokenizer)
+                          passage_dedup, secret_scan, shingle_join, tokenizer)
 from specmart.sources.tables import read_input
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -96,3 +96,18 @@ def documents_with_moved_middles(spark: SparkSession, tables_dir: str) -> DataFr
     return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
                        fill_middle.digest("output").alias("output_sha256"),
                        fill_middle.digest(fill_middle.restore("output", "form")).alias("restored_sha256"))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets of every document: counts and a digest of the known forms, and the places of all."""
+    found = secret_scan.find_secrets(read_input(spark, tables_dir, "documents"))
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
+              for kind in secret_scan.KINDS[:3]]
+    known = F.filter("spans", lambda s: s["kind"] != secret_scan.RANDOM)
+    return found.select("doc_id", *counts, F.sha2(places(known), 256).alias("base_sha256"),
+                        places(F.col("spans")).alias("spans"))
