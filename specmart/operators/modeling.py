@@ -123,7 +123,8 @@ def build_dim_model(clean: DataFrame, dim_brand: DataFrame, order_by: str = "lin
     return dim.select("model", "brand", "brand_id", "model_id")
 
 
-def _null_safe_condition(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Column:
+def null_safe_condition(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Column:
+    """Equality of the columns ``on``, with NULL equal to NULL."""
     cond = None
     for c in on:
         eq = left[c].eqNullSafe(right[c])
@@ -139,7 +140,7 @@ def build_fact(clean: DataFrame, dim: DataFrame, on: Sequence[str] = ("model", "
     alone repeats a row once per brand that shares its model name.
     """
     right = dim.select(*on, key)
-    joined = clean.join(right, _null_safe_condition(clean, right, on), "left")
+    joined = clean.join(right, null_safe_condition(clean, right, on), "left")
     return joined.select(right[key].alias(key), *[clean[m] for m in measures])
 
 

@@ -171,19 +171,19 @@ def quarantine(df: DataFrame, rules: Sequence[Rule], keep: Sequence[str]) -> Dat
         .where(F.size("failed_rules") > 0)
 
 
-def report_document(results: DataFrame) -> DataFrame:
-    """The suite outcome and every rule result as one nested row, for a JSON report.
+def report_document(results: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
+    """The suite outcome and every rule result as one nested row (per group), for a JSON report.
 
     The input holds one row per rule, so the nested list is bounded by the size
     of the suite.
     """
-    return results.agg(
+    return results.groupBy(*group_cols).agg(
         F.coalesce(F.bool_and("success"), F.lit(True)).alias("success"),
         F.count(F.lit(1)).cast("int").alias("evaluated"),
         F.count_if("success").cast("int").alias("successful"),
         F.array_sort(F.collect_list(F.struct(*RESULT_COLUMNS))).alias("results"),
     ).select(
-        "success", "evaluated", "successful",
+        *group_cols, "success", "evaluated", "successful",
         (F.col("evaluated") - F.col("successful")).cast("int").alias("unsuccessful"),
         F.when(F.col("evaluated") > 0, F.col("successful") * 100.0 / F.col("evaluated"))
         .alias("success_percent"),

@@ -12,12 +12,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from specmart.operators.quality import (
     Rule,
     ValidationError,
+    failed_rules,
     quarantine,
     report_document,
     spec_rules,
@@ -68,18 +69,44 @@ def write_if_valid(clean: DataFrame, path: str, report_path: str,
     return results
 
 
+def write_valid_rows(clean: DataFrame, path: str, report_path: str, quarantine_path: str,
+                     rules: Sequence[Rule] | None = None) -> DataFrame:
+    """Write the rows that break no rule to ``path`` and the others to ``quarantine_path``.
+
+    The report covers all rows. Both tables come from one staged copy of the rows,
+    and neither is touched unless the staged rows add up to the input. Returns the
+    valid rows as written.
+    """
+    spark, rules = clean.sparkSession, list(rules or spec_rules())
+    staging = new_run_dir(spark, "split")
+    read = Observation()
+    (clean.observe(read, F.count(F.lit(1)).alias("rows"))
+     .withColumn("failed_rules", failed_rules(rules)).write.parquet(staging))
+    staged = spark.read.parquet(staging)
+    is_valid = F.size("failed_rules") == 0
+    valid, failing = staged.where(is_valid).drop("failed_rules"), staged.where(~is_valid)
+    counts = staged.agg(F.count_if(is_valid), F.count_if(~is_valid)).first()
+    if sum(counts) != read.get["rows"]:
+        raise ValidationError(f"{sum(counts)} of {read.get['rows']} rows were staged, so {path} was not written")
+    write_json_report(report_document(run_suite(staged.drop("failed_rules"), rules)), report_path)
+    write_parquet(failing, quarantine_path)
+    write_parquet(valid, path)
+    log.info("%s replaced with %d valid rows; %d are in %s", path, *counts, quarantine_path)
+    return spark.read.parquet(path)
+
+
 def transform_and_validate(spark: SparkSession, tables_dir: str, processed_dir: str,
-                           report_path: str, config: SpecConfig = VEHICLE_SPECS) -> DataFrame:
-    """The transform job: clean the latest snapshot, gate, write ``processed_<stem>``.
+                           report_path: str, config: SpecConfig = VEHICLE_SPECS,
+                           name: str | None = None) -> DataFrame:
+    """The transform job: clean the snapshot ``name`` (default: the latest), gate, write ``processed_<stem>``.
 
     Returns the cleaned rows that were checked (and written when the suite passes).
     Raises ValidationError when a check fails.
     """
-    rows = spec_rows(spark, tables_dir)
-    name = latest_source_file(rows)
+    name = name or latest_source_file(spec_rows(spark, tables_dir))
     if name is None:
         raise FileNotFoundError("no landed snapshot")
-    clean = latest_clean(spark, tables_dir, config)
+    clean = latest_clean(spark, tables_dir, config, name)
     target = f"{processed_dir.rstrip('/')}/processed_{stem(name)}"
     write_if_valid(clean, target, report_path, spec_rules(config),
                    quarantine_path=quarantine_beside(report_path))

@@ -69,11 +69,11 @@ def current_snapshot_name(listing: DataFrame) -> str:
     return name
 
 
-def latest_clean(spark: SparkSession, tables_dir: str,
-                 config: SpecConfig = VEHICLE_SPECS) -> DataFrame:
-    """Cleaned rows of the snapshot whose name sorts last."""
+def latest_clean(spark: SparkSession, tables_dir: str, config: SpecConfig = VEHICLE_SPECS,
+                 name: str | None = None) -> DataFrame:
+    """Cleaned rows of the snapshot ``name``, or else of the one whose name sorts last."""
     rows = spec_rows(spark, tables_dir)
-    return clean_specs(snapshot_rows(rows, latest_source_file(rows)), config)
+    return clean_specs(snapshot_rows(rows, name or latest_source_file(rows)), config)
 
 
 def all_clean(spark: SparkSession, tables_dir: str,

@@ -10,10 +10,13 @@ any cluster file system.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from itertools import islice
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from specmart import fs
 from specmart.functions.text import csv_field, decimal_text
@@ -115,3 +118,32 @@ def land_raw(datasets: dict[str, DataFrame], folder: str) -> dict[str, str]:
     for stem, df in datasets.items():
         paths[stem] = write_parquet(df, f"{folder.rstrip('/')}/raw_{stem}.parquet")
     return paths
+
+
+def place_table(spark: SparkSession, source: str, target: str, schema: StructType) -> str | None:
+    """Move a staged table to ``target``, replacing an earlier one; returns the error, if any.
+
+    Without a staged table, ``target`` becomes an empty table.
+    """
+    try:
+        if not fs.exists(spark, source):
+            spark.createDataFrame([], schema).write.mode("overwrite").parquet(target)
+        elif fs.exists(spark, target):
+            # A rerun replaces the earlier dataset through Spark's overwrite.
+            spark.read.schema(schema).parquet(source).write.mode("overwrite").parquet(target)
+        else:
+            fs.rename(spark, source, target)
+    except Exception as err:  # the other tables are still placed
+        return str(err)
+    return None
+
+
+def place_tables(spark: SparkSession, moves: Iterator[tuple[str, str, str]], schema: StructType) -> dict[str, str]:
+    """Place many tables, given as (name, source, target); returns the errors by name."""
+    errors: dict[str, str] = {}
+    # Renames are metadata calls (a copy on object stores): issue them in parallel, some at a time.
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        while some := list(islice(moves, 1000)):
+            found = pool.map(lambda move: place_table(spark, move[1], move[2], schema), some)
+            errors |= {name: err for (name, *_), err in zip(some, found) if err}
+    return errors

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from specmart import fs
 from specmart.functions.numeric import exact_mean
@@ -21,7 +22,7 @@ from specmart.settings import VEHICLE_SPECS
 from specmart.sources.raw_drops import file_status, parse_drops
 from specmart.sources.tables import SPEC_LINES, SPEC_ROWS, table_path
 from specmart.streaming.sinks import BatchLog, KeyedTable
-from specmart.plans.raw import land_datasets, mark_failed
+from specmart.plans.raw import StagedDrops, mark_failed
 
 STATUS_SCHEMA = ("file_name string, stem string, encoding string, status string, "
                  "row_count bigint, column_count int")
@@ -136,23 +137,41 @@ def current_spec_by_model(spark: SparkSession, source_dir: str, out_dir: str,
     return current if current is not None else spark.createDataFrame([], flat.schema)
 
 
+#: Parts by which the lines of earlier batches are kept, so that a batch reads few of them.
+LINE_BUCKETS = 256
+
+
 def ingest_raw_drops(spark: SparkSession, source_dir: str, out_dir: str,
                      max_files: int | None = None) -> DataFrame:
-    """Land each CSV drop of the raw-line stream once and log its status.
+    """Land each CSV drop of the raw-line stream and log its status.
 
-    A micro-batch must hold whole files: the raw-line table is written one
-    drop per Parquet file, or one table per delivery.
+    The lines of a drop may arrive in several micro-batches, in any order. They are
+    kept, and each batch lands the drops it has lines of anew, with all their lines so
+    far; a drop whose header has not arrived waits. So the result does not depend on
+    the batches, and a batch that runs twice changes nothing.
     """
     lines = stream_table(spark, source_dir, SPEC_LINES, max_files)
     log = BatchLog(f"{out_dir}/status")
-    raw_dir = f"{out_dir}/raw_parquet"
+    raw_dir, kept_dir = f"{out_dir}/raw_parquet", f"{out_dir}/lines"
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        facts, data = parse_drops(batch)
+        session = batch.sparkSession
+        bucket = F.pmod(F.xxhash64("file_name"), F.lit(LINE_BUCKETS)).cast("int")
+        own = f"{kept_dir}/batch={batch_id}"
+        batch.withColumn("bucket", bucket).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(own)
+        touched = session.read.schema(batch.schema).parquet(own).select("file_name").distinct()
+        # A batch without rows leaves no folder from which Spark could tell the buckets.
+        schema = StructType([*batch.schema.fields, StructField("batch", LongType()), StructField("bucket", IntegerType())])
+        seen = session.read.schema(schema).parquet(kept_dir)
+        now = seen.where(F.col("batch") <= batch_id).join(
+            touched.withColumn("bucket", bucket), ["file_name", "bucket"], "left_semi").select(*batch.columns)
+        facts, data = parse_drops(now)
         status = file_status(facts).cache()
         unwritten: list[str] = []
         if status.where(F.col("status") == "landed").limit(1).count() > 0:
-            unwritten = list(land_datasets(batch.sparkSession, data, status, facts, raw_dir))
+            staged = StagedDrops(session, data, status, facts, raw_dir)
+            unwritten = list(staged.land(raw_dir))
+            staged.release()
         log.write(mark_failed(status, unwritten), batch_id)
         status.unpersist()
 
@@ -161,32 +180,33 @@ def ingest_raw_drops(spark: SparkSession, source_dir: str, out_dir: str,
 
 
 # Entry points over a folder of input tables ---------------------------------
+# With the ``out_dir`` of an earlier run, a stream goes on where that one stopped.
 
-def stream_clean_landed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_clean_landed_rows(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream-clean the landed rows into a processed table; returns it when drained."""
-    return clean_landed_rows(spark, tables_dir, new_run_dir(spark, "stream_clean"))
+    return clean_landed_rows(spark, tables_dir, out_dir or new_run_dir(spark, "stream_clean"))
 
 
-def stream_validation_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_validation_by_file(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Running rule counts per snapshot file; returns them when drained."""
-    return validation_by_file(spark, tables_dir, new_run_dir(spark, "stream_validation"))
+    return validation_by_file(spark, tables_dir, out_dir or new_run_dir(spark, "stream_validation"))
 
 
-def stream_brand_running_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_brand_running_averages(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Running brand averages; returns them when drained."""
-    return brand_running_averages(spark, tables_dir, new_run_dir(spark, "stream_brand_avg"))
+    return brand_running_averages(spark, tables_dir, out_dir or new_run_dir(spark, "stream_brand_avg"))
 
 
-def stream_landing_counts_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_landing_counts_by_day(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rows per landing day and file; returns them when drained."""
-    return landing_counts_by_day(spark, tables_dir, new_run_dir(spark, "stream_daily"))
+    return landing_counts_by_day(spark, tables_dir, out_dir or new_run_dir(spark, "stream_daily"))
 
 
-def stream_current_spec_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_current_spec_by_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upserted newest spec per (brand, model); returns it when drained."""
-    return current_spec_by_model(spark, tables_dir, new_run_dir(spark, "stream_current"))
+    return current_spec_by_model(spark, tables_dir, out_dir or new_run_dir(spark, "stream_current"))
 
 
-def stream_ingest_raw_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_ingest_raw_drops(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land raw CSV drops as they arrive; returns the status table when drained."""
-    return ingest_raw_drops(spark, tables_dir, new_run_dir(spark, "stream_ingest"))
+    return ingest_raw_drops(spark, tables_dir, out_dir or new_run_dir(spark, "stream_ingest"))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import rows_of
@@ -81,14 +83,31 @@ def test_ingest_raw_drops_matches_batch_extract(spark, tables, scratch):
 
 
 def test_ingest_logs_files_that_could_not_be_written(spark, tables, scratch, monkeypatch):
-    write, lost = jobs.land_datasets, []
+    write, lost = jobs.StagedDrops.land, []
 
-    def lose_one(session, data, status, facts, out_dir):
-        errors = write(session, data, status, facts, out_dir)
-        lost.append(status.where("status = 'landed'").agg(F.min("stem")).first()[0])
+    def lose_one(staged, out_dir):
+        errors = write(staged, out_dir)
+        lost.append(staged.landed.agg(F.min("stem")).first()[0])
         return errors | {lost[-1]: "no space left"}
 
-    monkeypatch.setattr(jobs, "land_datasets", lose_one)
+    monkeypatch.setattr(jobs.StagedDrops, "land", lose_one)
     rows = {r["stem"]: r for r in jobs.ingest_raw_drops(spark, tables, f"{scratch}/stream").collect()}
     assert lost and all(rows[stem]["status"] == "failed" and rows[stem]["row_count"] is None for stem in lost)
     assert any(r["status"] == "landed" for r in rows.values())
+
+
+@pytest.mark.parametrize("max_files", [1, 3, None])
+def test_drops_whose_lines_arrive_apart_are_whole(spark, scratch, max_files):
+    # Made-up drops; each part holds some lines of both, and b.csv's header comes last.
+    landed = dt.datetime(2026, 1, 1)
+    rows = [("a.csv", 1, b"brand,model", landed), *[("a.csv", i, b"A,%d" % i, landed) for i in range(2, 9)],
+            *[("b.csv", i, b"%d" % i, landed) for i in range(8, 0, -1)]]
+    for part in range(4):
+        spark.createDataFrame(rows[part * 4:part * 4 + 4], "file_name string, line_no int, line binary, "
+                              "file_modified_at timestamp").coalesce(1).write.mode("append").parquet(f"{scratch}/in/spec_lines.parquet")
+    for _ in range(2):  # the second run finds nothing new
+        status = jobs.stream_ingest_raw_drops(spark, f"{scratch}/in", f"{scratch}/out") if max_files is None else \
+            jobs.ingest_raw_drops(spark, f"{scratch}/in", f"{scratch}/out", max_files)
+        assert {(r["file_name"], r["status"], r["row_count"]) for r in status.collect()} == {
+            ("a.csv", "landed", 7), ("b.csv", "landed", 7)}
+    assert spark.read.parquet(f"{scratch}/out/raw_parquet/raw_a.parquet").count() == 7
