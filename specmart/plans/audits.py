@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 
 from specmart.functions.numeric import exact_mean, round_half_away
 from specmart.operators.modeling import assign_surrogate_key
-from specmart.operators.quality import report_document, spec_rules
+from specmart.operators.quality import spec_rules
 from specmart.plans.profiles import SPEC_TRIPLE, normal_text, snapshot_first_landing
 from specmart.plans.quality import run_suite
 from specmart.plans.reports import REPORT_INPUT, report_tables
 from specmart.plans.snapshots import all_clean, latest_clean
 from specmart.session import new_run_dir
 from specmart.settings import VEHICLE_SPECS
-from specmart.sinks.files import write_json_report, write_parquet
+from specmart.sinks.files import write_parquet
 from specmart.sources.tables import spec_rows
 
 
@@ -41,18 +41,17 @@ def breaking_values(clean: DataFrame) -> DataFrame:
 
 
 def failed_check_values(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The values of the latest cleaned snapshot that break a check.
+    """The values of the latest cleaned snapshot that break a check, read back from its JSON report.
 
-    They are saved as lines of JSON beside the validation report, since their number
-    has no bound.
+    The report is a folder of JSON lines, since the number of values has no bound: one
+    line for each check and value that breaks it, and one for each check that none breaks.
     """
-    out = out_dir or new_run_dir(spark, "validation")
+    path = f"{out_dir or new_run_dir(spark, 'validation')}/validation_report_with_values.json"
     clean = latest_clean(spark, tables_dir)
-    write_json_report(report_document(run_suite(clean)), f"{out}/validation_report.json")
     found = breaking_values(clean)
-    path = f"{out}/failed_values.json"
-    found.write.mode("overwrite").json(path)
-    return spark.read.schema(found.schema).json(path)
+    report = run_suite(clean).join(found.drop("column_name"), "rule_id", "left")
+    report.write.mode("overwrite").option("ignoreNullFields", False).json(path)
+    return spark.read.schema(report.schema).json(path).where(F.col("row_count").isNotNull()).select(*found.columns)
 
 
 def delivery_order(spark: SparkSession, tables_dir: str) -> DataFrame:
