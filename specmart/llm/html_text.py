@@ -47,7 +47,7 @@ HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 OTHER_PARTS = (
     r"(?:ads?|advert(?:s|isements?|ising)?|alert|banner|breadcrumbs?|comments?|complementary|"
     r"consent|contentinfo|cookies?|disqus|footer|header|masthead|menu|nav(?:bar|igation)?|newsletter|"
-    r"notices?|popup|promo(?:tion)?s?|related|replies|respond|search|shar(?:e|ing)|sidebar|signup|"
+    r"notices?|popup|promo(?:tion)?s?|related|replies|respond|shar(?:e|ing)|sidebar|signup|"
     r"social|sponsor(?:ed|s)?|subscribe|widgets?)")
 PLACES = r"(?:site|global|main|top|bottom|left|right|secondary|area|bar|box|buttons?|icons?|links?|list|slot|unit)"
 SKIPPED_NAMES = re.compile(
@@ -55,7 +55,10 @@ SKIPPED_NAMES = re.compile(
 # What readers wrote can be longer than the article.
 REPLIES = re.compile(r"(?<!\S)(?:comments?|disqus|replies|respond)(?![a-z])", re.IGNORECASE)
 NAMED = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
-HIDDEN = re.compile(r"""\shidden(?=[\s>/=])|display\s*:\s*none""", re.IGNORECASE)
+# An attribute of its own, not a word in the value of another.
+VALUE = re.compile(r"""=\s*(?:"[^"]*"|'[^']*'|[^\s"'>]+)""")
+HIDDEN = re.compile(r"(?<!\S)hidden(?![^\s=/])", re.IGNORECASE)
+NOT_SHOWN = re.compile(r"""(?<!\S)style\s*=\s*(?:"[^"]*|'[^']*|)display\s*:\s*none""", re.IGNORECASE)
 INLINE_TAGS = frozenset({"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn",
                          "em", "font", "i", "ins", "kbd", "mark", "q", "s", "samp", "small", "span",
                          "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"})
@@ -74,9 +77,10 @@ def is_other_part(name: str, attributes: str) -> tuple[bool, bool]:
         return True, name not in WRAPPING_TAGS
     if not attributes or name in CONTENT_TAGS or name in ("html", "body"):
         return False, False
-    names = [" ".join(filter(None, values)) for kind, *values in NAMED.findall(attributes)
-             if name not in HEADINGS or kind.lower() != "id"]  # a heading's id repeats its words
-    return (any(map(SKIPPED_NAMES.search, names)) or bool(HIDDEN.search(attributes)),
+    named = [(kind.lower(), " ".join(filter(None, values))) for kind, *values in NAMED.findall(attributes)]
+    names = [value for kind, value in named if name not in HEADINGS or kind != "id"]  # a heading's id repeats its words
+    return (any(map(SKIPPED_NAMES.search, names)) or ("role", "search") in named
+            or bool(HIDDEN.search(VALUE.sub("= ", attributes)) or NOT_SHOWN.search(attributes)),
             any(map(REPLIES.search, names)))
 
 
@@ -148,10 +152,11 @@ def read_page(html: str) -> list[tuple[str, str]]:
     return found
 
 
-def widen(parts: list[tuple[str, str]], start: int, end: int) -> tuple[int, int]:
-    """The content element around a run of parts.
+def widen(parts: list[tuple[str, str]], start: int, end: int) -> list[tuple[int, int]]:
+    """The content elements around a run of parts.
 
-    That is the nearest ``article`` or ``main``, else the largest element whose words
+    These are the nearest ``article`` and its neighbours in the same ``main``, or the
+    nearest ``main``, else the largest element whose words
     are nearly all in the run, else the smallest one around it. A run that only the
     page itself surrounds is widened to whole elements.
     """
@@ -161,16 +166,23 @@ def widen(parts: list[tuple[str, str]], start: int, end: int) -> tuple[int, int]
     around = [(low, high) for low, high in elements if low <= start and high >= end - 1]
     marked = [span for span in around if tags[span[0]] in CONTENT_TAGS]
     if marked:
-        return marked[-1]
+        mains = [span for span in marked if tags[span[0]] == "main"]
+        if tags[marked[-1][0]] == "main" or not mains:
+            return marked[-1:]
+        found: list[tuple[int, int]] = []
+        for low, high in elements:
+            if tags[low] == "article" and mains[-1][0] < low < mains[-1][1] and (not found or low > found[-1][1]):
+                found.append((low, high))
+        return found
     inside = words[end] - words[start]
     for low, high in [(0, len(parts)), *around]:
         if inside >= CONTENT_SHARE * (words[high] - words[low]):
-            return low, high
+            return [(low, high)]
     if around and tags[around[-1][0]] not in ("html", "body"):
-        return around[-1]
+        return around[-1:]
     cut = [(low, high) for low, high in elements if low < start <= high or low < end <= high]
     cut = [span for span in cut if span not in around]
-    return min([start, *(low for low, _ in cut)]), max([end, *(high for _, high in cut)])
+    return [(min([start, *(low for low, _ in cut)]), max([end, *(high for _, high in cut)]))]
 
 
 def extract_text(html: str | None, costs: dict[str, float]) -> str:
@@ -183,10 +195,8 @@ def extract_text(html: str | None, costs: dict[str, float]) -> str:
             total, start = 0.0, i + 1
         elif total > best:
             best, span = total, (start, i + 1)
-    if best:
-        span = widen(parts, *span)
     words = "".join(unescape(text) if not tag else "" if tag.lstrip("/") in INLINE_TAGS else " "
-                    for tag, text in parts[slice(*span)])
+                    for low, high in (widen(parts, *span) if best else []) for tag, text in [("p", ""), *parts[low:high]])
     return " ".join(words.split())
 
 
@@ -197,9 +207,11 @@ def fit_costs(pages: DataFrame, id_col: str = "page_id", html_col: str = "html",
     The pages with the smallest hash of their id are taken. Only counts per tag
     name come to the driver.
     """
-    labelled = (pages.where(F.col(html_col).rlike(r"(?i)<(article|main)[\s>]"))
-                .orderBy(F.xxhash64(F.col(id_col)), F.col(id_col)).limit(fit_pages)
-                .select(F.col(html_col).alias("html")))
+    marked = pages.where(F.col(html_col).rlike(r"(?i)<(article|main)[\s>]")).select(
+        F.col(id_col).alias("id"), F.col(html_col).alias("html"))
+    # Ids are chosen first, so that no page is moved.
+    chosen = marked.select("id").orderBy(F.xxhash64("id"), "id").limit(fit_pages)
+    labelled = marked.join(F.broadcast(chosen), "id", "left_semi").select("html")
 
     def count(batches):
         for batch in batches:

@@ -4,7 +4,7 @@ Every source gets a share of all words by its weight, at most ``MOST_REPEATS``
 times its own words; what is cut off goes to the other sources by weight. A share
 is met by taking all documents of the source as often as it fits and then
 documents in a random order until the rest is filled, passing over those that are
-longer than what is left.
+longer than what is left. One of these is taken at the end if that comes nearer.
 
 The documents of a source form units in random order. A binary tree over the
 output shards splits the units drawn from all sources: at each node the left half
@@ -26,10 +26,11 @@ from specmart.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 MOST_REPEATS = 3
-SHARDS = 16
+#: Least number of output shards, and words of a shard from which on there are more.
+SHARDS, SHARD_WORDS = 16, 20_000_000
 #: Documents in a block, the smallest part of a source that is drawn whole.
 BLOCK_DOCS = 256
-#: Most units of a source that the tree deals out in one pass.
+#: Most units of a source that the tree deals out in one pass, and most shards.
 UNITS = 1024
 
 
@@ -147,10 +148,11 @@ def fill_rest(blocked: DataFrame, rest: DataFrame) -> tuple[DataFrame, DataFrame
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                weights: tuple[int, ...] = (1, 2, 3), shards: int = SHARDS) -> DataFrame:
+                weights: tuple[int, ...] = (1, 2, 3), shards: int | None = None) -> DataFrame:
     """How often every document is taken and into which shards.
 
-    ``weights`` are dealt to the sources in the order of their names, repeating.
+    ``weights`` are dealt to the sources in the order of their names, repeating. The
+    number of ``shards`` follows from the size of the mixture unless it is given.
     Returns ``id_col``, ``size``, ``source_size``, ``target``, ``taken`` (words) and
     ``shards``, one entry per time that the document is taken.
     """
@@ -167,6 +169,9 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         "source", "source_size", "target", passes.alias("passes"),
         (F.col("target") - passes * F.col("source_size")).alias("rest"),
         F.ceil(F.col("docs") / BLOCK_DOCS).alias("blocks"), F.least("docs", F.lit(UNITS)).cast("int").alias("units")))
+    if shards is None:
+        words = sources.agg(F.sum("source_size")).first()[0] or 0
+        shards = min(UNITS, max(SHARDS, words // SHARD_WORDS))
     blocked = (sized.join(sources.withColumnRenamed("source", "own"), F.col("source").eqNullSafe(F.col("own")))
                .drop("own").withColumn("place", F.pmod(F.xxhash64("id", F.lit(11)), F.lit(1 << 40)) / (1 << 40))
                .withColumn("block", F.floor(F.col("place") * F.col("blocks"))))
@@ -185,7 +190,14 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      & (s["high"].isNull() | (F.col("block") < s["high"])))
     once_more = (F.col("size") > 0) & (F.coalesce(whole, F.lit(False))
                                        | F.coalesce(F.array_contains("picked", F.col("id")), F.lit(False)))
-    times = F.col("passes") + once_more.cast("int")
+    dealt = dealt.withColumn("once_more", once_more)
+    # What no passed-over document fits into may still be nearer to the shortest of them than to nothing.
+    gaps = dealt.groupBy("source").agg(
+        (F.first("rest") - F.sum(F.when(F.col("once_more"), F.col("size")).otherwise(0))).alias("gap"),
+        F.min(F.when(~F.col("once_more") & (F.col("size") > 0), F.struct("size", "id"))).alias("next"))
+    extra = gaps.where(F.col("next.size") < 2 * F.col("gap")).select(F.col("source").alias("lacks"), F.col("next.id").alias("extra"))
+    dealt = dealt.join(extra, F.col("source").eqNullSafe(F.col("lacks")), "left")
+    times = F.col("passes") + (F.col("once_more") | F.coalesce(F.col("extra") == F.col("id"), F.lit(False))).cast("int")
     unit = F.floor(F.col("place") * F.col("units")).cast("int")
     last_unit = F.floor(F.pmod(F.xxhash64("id", F.lit(12)), F.lit(1 << 40)) / (1 << 40) * last).cast("int")
     slots = F.transform(F.filter(F.sequence(F.lit(0), times), lambda i: i < times),

@@ -118,6 +118,14 @@ def test_mixture_meets_its_targets(docs):
     assert taken.columns == docs.columns and taken.count() == sum(len(r["shards"]) for r in rows)
 
 
+def test_targets_are_met_as_nearly_as_whole_documents_allow(spark):
+    # One document a source: taken if that is nearer to the target than leaving it out.
+    sizes = [340, 100, 700, 90, 5]
+    docs = spark.createDataFrame([(i, "w " * n, f"s{i}") for i, n in enumerate(sizes)], "doc_id long, text string, source string")
+    for r in mixing.mix_sources(docs).collect():
+        assert r["taken"] == min((k * r["size"] for k in range(4)), key=lambda n: abs(n - r["target"]))
+
+
 def test_longer_contexts_decide_between_words(spark):
     training = [(i, "x a b" if i % 2 else "y a c") for i in range(20)]
     rows = spark.createDataFrame(training + [(100, "x a b"), (101, "x a c")], "doc_id long, text string")

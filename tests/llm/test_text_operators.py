@@ -67,6 +67,20 @@ def test_page_text(spark, html, text):
 LONG = "Oaks and elms grow slowly in the old wood " * 5
 
 
+@pytest.mark.parametrize("part, kept", [
+    ('<p title="the hidden door">A door.</p>', True), ('<div class="mt-4 hidden lg:block">A door.</div>', True),
+    ('<div class="search">A door.</div>', True), ("<div hidden>A door.</div>", False),
+    ('<div style="display: none">A door.</div>', False), ('<div role="search">A door.</div>', False)])
+def test_only_parts_marked_as_hidden_are_left_out(part, kept):
+    text = html_text.extract_text(f"<body><article><p>{LONG}</p>{part}<p>The end.</p></article></body>", {"p": 0.1})
+    assert text == f"{LONG}{'A door. ' if kept else ''}The end."
+
+
+def test_all_articles_of_the_main_part_stay():
+    page = f"<body><nav>Menu</nav><main><article><p>{LONG}</p></article><p>Buy</p><article><p>Short.</p></article></main></body>"
+    assert html_text.extract_text(page, {"p": 0.1}) == f"{LONG}Short."
+
+
 @pytest.mark.parametrize("html, text", [
     (f'<body><div class="elementor-widget-wrap"><p>{LONG}</p></div></body>', LONG),
     (f'<body><div class="layout has-sidebar"><p>{LONG}</p><div class="sidebar">More</div></div></body>', LONG),
