@@ -3,14 +3,13 @@
 Fast Hadamard pseudo-rotations turn each vector; its bucket is the signed axis it
 is nearest to. A query looks into the buckets of its ``PROBES`` nearest axes in
 every table, and the exact inner products of the original vectors decide. On
-random 64-dimensional vectors, the hardest case, 4 tables with 32 probes find
-about 98 % of the true 20 nearest; raise either for more.
+random 64-dimensional vectors, the hardest case, a query meets about 39 % of the
+vectors and finds 95 % of its true 20 nearest; more tables or probes find more.
 
-Buckets tell directions only, and a long vector can have a large inner product at
-a wide angle. So vectors are counted in narrow ranges of their norms. In a range of
-many vectors the nearest of a query are near by angle too, and hashing finds them;
-all vectors of the other ranges are compared with every query. A query for which
-hashing finds fewer than ``k`` neighbours is compared with all vectors.
+Buckets tell directions only, and a long vector can have a large inner product at a
+wide angle. So vectors that are more than ``LONG`` times as long as half of all are
+compared with every query. A query for which hashing finds fewer than ``k``
+neighbours is compared with all vectors.
 
 Vectors that are null, zero or hold null or non-finite numbers take no part, and
 only vectors of equal length are compared.
@@ -26,11 +25,11 @@ from pyspark.sql import functions as F
 from specmart.llm.vectors import stack, usable
 from specmart.session import materialize
 
-TABLES, PROBES = 4, 32
+TABLES, PROBES = 10, 7
+#: Length of the vectors that hashing does not find, by the median length.
+LONG = 1.2
 #: Largest numbers of vectors and of queries that one task compares.
 BLOCK_VECTORS, BLOCK_QUERIES = 40_000, 20_000
-#: Norm ranges of up to this many vectors are compared whole.
-WHOLE_RANGE = 40_000
 #: Bucket of the vectors that every query is compared with.
 ALL = -1
 
@@ -103,16 +102,13 @@ def compare(asked: DataFrame, stored: DataFrame, k: int) -> DataFrame:
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id",
-                       vector_col: str = "embedding", tables: int = TABLES, probes: int = PROBES,
-                       whole_range: int = WHOLE_RANGE) -> DataFrame:
+                       vector_col: str = "embedding", tables: int = TABLES, probes: int = PROBES) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` nearest of each query row."""
-    squared = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    # Eight ranges for each doubling of the norm.
-    norm_range = F.floor(4 * F.log2(F.greatest(F.lit(1e-300), F.least(F.lit(1e300), squared))))
+    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
     rows = materialize(vectors.where(usable(F.col(vector_col))).select(
         F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"), is_query.alias("asks"))
-        .withColumn("range", norm_range))
-    sizes = rows.groupBy(F.size("vector").alias("length"), "range").count().collect()
+        .withColumn("norm", norm))
+    medians = rows.groupBy(F.size("vector").alias("length")).agg(F.percentile_approx("norm", 0.5).alias("norm")).collect()
 
     def buckets(count: int) -> Column:
         @F.pandas_udf("array<int>")
@@ -120,25 +116,21 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
             return pd.Series(list(nearest_axes(stack(batch), count, tables).astype(np.int32)), index=batch.index)
         return hashed("vector")
 
-    found = None
-    for length in sorted({r["length"] for r in sizes}):
-        same = rows.where(F.size("vector") == length)
+    found, to_all = None, F.lit(ALL).alias("bucket")
+    for median in sorted(medians):
+        same = rows.where(F.size("vector") == median["length"])
+        is_long = F.col("norm") > LONG * median["norm"]
         queries = same.where("asks").select(F.col("id").alias("query"), F.col("vector").alias("wanted"), "vector")
-        to_all = F.lit(ALL).alias("bucket")
-        large = [r["range"] for r in sizes if r["length"] == length and r["count"] > whole_range]
-        if large:
-            is_large = F.col("range").isin(large)
-            stored = same.where(is_large).select("id", "vector", F.explode(buckets(1)).alias("bucket")).unionByName(
-                same.where(~is_large).select("id", "vector", to_all))
-            asked = queries.select("query", "wanted", F.explode(
-                F.concat(buckets(probes), F.array(F.lit(ALL)))).alias("bucket"))
-            best = materialize(compare(asked, stored, k).distinct())
-            enough = best.groupBy("query_id").count().where(F.col("count") >= k)
-            queries = materialize(queries.join(enough, F.col("query") == F.col("query_id"), "left_anti"))
-            found = best if found is None else found.unionByName(best)
-        if not large or not queries.isEmpty():
-            best = compare(queries.select("query", "wanted", to_all), same.select("id", "vector", to_all), k)
-            found = best if found is None else found.unionByName(best)
+        stored = same.where(~is_long).select("id", "vector", F.explode(buckets(1)).alias("bucket")).unionByName(
+            same.where(is_long).select("id", "vector", to_all))
+        asked = queries.select("query", "wanted", F.explode(
+            F.concat(buckets(probes), F.array(F.lit(ALL)))).alias("bucket"))
+        best = materialize(compare(asked, stored, k).distinct())
+        found = best if found is None else found.unionByName(best)
+        enough = best.groupBy("query_id").count().where(F.col("count") >= k)
+        missed = materialize(queries.join(enough, F.col("query") == F.col("query_id"), "left_anti"))
+        if not missed.isEmpty():
+            found = found.unionByName(compare(missed.select("query", "wanted", to_all), same.select("id", "vector", to_all), k))
     if found is None:
         found = rows.select(F.col("id").alias("query_id"), F.col("id").alias("vec_id"), F.lit(0.0).alias("score"))
     by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

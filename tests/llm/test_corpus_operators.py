@@ -188,8 +188,7 @@ def test_vectors(spark):
     assert hits >= 0.9 * len(best) and len(best) == 5 * len(range(0, len(rows), 20))
 
 
-@pytest.mark.parametrize("whole_range", [nearest.WHOLE_RANGE, 20])
-def test_neighbours_of_vectors_with_unequal_norms(spark, whole_range):
+def test_neighbours_of_vectors_with_unequal_norms(spark):
     rng = np.random.default_rng(4)
     table = rng.normal(size=(400, 16))
     table /= np.linalg.norm(table, axis=1, keepdims=True)
@@ -197,18 +196,33 @@ def test_neighbours_of_vectors_with_unequal_norms(spark, whole_range):
     table[300:] *= rng.uniform(0.1, 3, size=(100, 1))
     vectors = spark.createDataFrame([(i, [float(x) for x in r]) for i, r in enumerate(table)],
                                     "vec_id long, embedding array<double>")
-    best = nearest.nearest_neighbours(vectors, F.col("vec_id") % 20 == 0, k=5, whole_range=whole_range).collect()
+    best = nearest.nearest_neighbours(vectors, F.col("vec_id") % 20 == 0, k=5).collect()
     products = table @ table.T
     true = {(q, int(i)) for q in range(0, 400, 20) for i in [i for i in np.argsort(-products[q]) if i != q][:5]}
     hits = len(true & {(r["query_id"], r["vec_id"]) for r in best})
-    assert len(best) == len(true) and hits >= (1 if whole_range > 400 else 0.95) * len(true)
+    assert len(best) == len(true) and hits >= 0.95 * len(true)
+
+
+def test_hashing_finds_neighbours_among_few_vectors(spark):
+    # Random directions of 64 dimensions, in which no vector is near.
+    table = np.random.default_rng(9).normal(size=(4000, 64))
+    table /= np.linalg.norm(table, axis=1, keepdims=True)
+    queries = range(0, 4000, 40)
+    asked = nearest.nearest_axes(table[::40], nearest.PROBES, nearest.TABLES)
+    own = nearest.nearest_axes(table, 1, nearest.TABLES)
+    met = [np.isin(own, axes).any(axis=1).mean() for axes in asked]
+    vectors = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(table)], "vec_id long, embedding array<double>")
+    best = nearest.nearest_neighbours(vectors, F.col("vec_id") % 40 == 0).collect()
+    products = table @ table.T
+    true = {(q, int(i)) for q in queries for i in [i for i in np.argsort(-products[q]) if i != q][:20]}
+    assert np.mean(met) < 0.42 and len(best) == len(true)
+    assert 0.9 * len(true) <= len(true & {(r["query_id"], r["vec_id"]) for r in best}) < len(true)
 
 
-@pytest.mark.parametrize("whole_range", [nearest.WHOLE_RANGE, 0])
-def test_few_vectors_are_all_neighbours(spark, whole_range):
+def test_few_vectors_are_all_neighbours(spark):
     vectors = spark.createDataFrame([(i, [(-1.0) ** i, 0.01 * i, 0.0, 0.0]) for i in range(12)],
                                     "vec_id long, embedding array<double>")
-    best = nearest.nearest_neighbours(vectors, F.col("vec_id") < 2, probes=1, whole_range=whole_range).collect()
+    best = nearest.nearest_neighbours(vectors, F.col("vec_id") < 2, probes=1).collect()
     assert {(r["query_id"], r["vec_id"]) for r in best} == {(q, i) for q in (0, 1) for i in range(12) if i != q}
 
 
