@@ -3,8 +3,10 @@
 Normalised vectors are projected on random normal directions; the quantised
 projections of one table make a bucket. Vectors sharing a bucket in any table
 are compared exactly, block by block, and a pair counts only in the first table
-that joins it. At cosine 0.93 two vectors miss each other in all tables with a
-probability of about 3 in 100,000, and far less when they are nearer.
+that joins it. The number of projections grows with the number of vectors, so that a
+vector meets about ``UNRELATED`` others by chance in a table of any size; the number of
+tables follows, so that two vectors at cosine 0.93 miss each other in all of them with
+a probability of about 1 in 10,000, and far less when they are nearer.
 
 Vectors only meet when their labels are equal and not null and their lengths
 agree. Vectors that are null, zero or hold null or non-finite numbers link with
@@ -13,6 +15,8 @@ nothing. Equal vectors are compared once and counted as often as they occur.
 
 from __future__ import annotations
 
+from math import ceil
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -23,19 +27,33 @@ from specmart.llm.components import connected_components
 from specmart.llm.vectors import stack, unit, usable
 from specmart.session import materialize
 
-TABLES, PROJECTIONS, WIDTH = 32, 10, 2.5
+WIDTH = 2.5
+#: Chances that two vectors share a cell of one projection, at cosine 0.93 and at a right angle.
+NEAR_SHARE, FAR_SHARE = 0.88, 0.566
+#: Vectors that share a bucket with another one by chance.
+UNRELATED = 400
 #: Vectors of one part of a bucket; a task compares two parts.
 BLOCK_VECTORS = 10_000
 ROWS_AT_ONCE = 512
 
 
-def bucket_keys(vectors: np.ndarray) -> np.ndarray:
+def choose_tables(vectors: int) -> tuple[int, int]:
+    """Numbers of tables and of projections in each for a number of vectors."""
+    projections = 8
+    while True:
+        tables = ceil(9 / NEAR_SHARE**projections)  # a miss in all tables has a chance of exp(-9)
+        if vectors * tables * FAR_SHARE**projections <= UNRELATED:
+            return tables, projections
+        projections += 1
+
+
+def bucket_keys(vectors: np.ndarray, tables: int, projections: int) -> np.ndarray:
     """One 32-bit bucket number per vector (row) and table (column)."""
     rng = np.random.default_rng(vectors.shape[1])
-    directions = rng.normal(size=(vectors.shape[1], TABLES * PROJECTIONS))
-    cells = np.floor(unit(vectors) @ directions / WIDTH + rng.uniform(size=TABLES * PROJECTIONS))
-    cells = cells.astype(np.int64).reshape(len(vectors), TABLES, PROJECTIONS)
-    factors = rng.integers(1, 2**62, size=PROJECTIONS) | 1
+    directions = rng.normal(size=(vectors.shape[1], tables * projections))
+    cells = np.floor(unit(vectors) @ directions / WIDTH + rng.uniform(size=tables * projections))
+    cells = cells.astype(np.int64).reshape(len(vectors), tables, projections)
+    factors = rng.integers(1, 2**62, size=projections) | 1
     return ((cells * factors).sum(axis=2) >> 32).astype(np.int32)
 
 
@@ -95,11 +113,13 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
         rows.where(F.col("label").isNotNull() & usable(F.col("embedding"))).groupBy("label", "embedding")
         .agg(F.min("id").alias("head"), F.count(F.lit(1)).alias("copies")))
 
+    tables, projections = choose_tables(classes.count())
+
     @F.pandas_udf("array<int>")
     def buckets(batch: pd.Series) -> pd.Series:
         found = pd.Series(index=batch.index, dtype=object)
         for _, same in batch.groupby(batch.map(len)):
-            for at, keys in zip(same.index, bucket_keys(stack(same))):
+            for at, keys in zip(same.index, bucket_keys(stack(same), tables, projections)):
                 found[at] = keys
         return found
 
@@ -110,7 +130,7 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
                        F.xxhash64("label", "length", "band", "bucket").alias("key")))
     blocks = split_groups(members, "key", "head", "head", "weight", BLOCK_VECTORS)
     # Most buckets are small, so a task takes many of them at once.
-    tasks = 1 + hashed.count() * TABLES // (2 * BLOCK_VECTORS)
+    tasks = 1 + hashed.count() * tables // (2 * BLOCK_VECTORS)
     found = materialize(
         blocks.join(hashed.select("head", "copies", "embedding", "buckets"), "head")
         .groupBy(F.pmod(F.xxhash64("key", "low", "high"), F.lit(tasks)).alias("task"))

@@ -188,6 +188,21 @@ def test_vectors(spark):
     assert hits >= 0.9 * len(best) and len(best) == 5 * len(range(0, len(rows), 20))
 
 
+@pytest.mark.parametrize("count", [1000, 60_000])
+def test_near_vectors_share_a_bucket_and_few_others_do(count):
+    rng = np.random.default_rng(2)
+    one, other = rng.normal(size=(2, 2000, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (other * one).sum(axis=1, keepdims=True) * one
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    tables, projections = near_vectors.choose_tables(count)
+    keys = near_vectors.bucket_keys(one, tables, projections)
+    near = near_vectors.bucket_keys(0.93 * one + np.sqrt(1 - 0.93**2) * other, tables, projections)
+    assert (keys == near).any(axis=1).mean() >= 0.99
+    met = (keys == near_vectors.bucket_keys(other, tables, projections)).any(axis=1).mean() * count
+    assert met <= 2 * near_vectors.UNRELATED
+
+
 def test_neighbours_of_vectors_with_unequal_norms(spark):
     rng = np.random.default_rng(4)
     table = rng.normal(size=(400, 16))
