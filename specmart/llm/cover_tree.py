@@ -16,20 +16,25 @@ from heapq import heappop, heappush
 import numpy as np
 
 #: Covering angle of a node's children, as a part of its own.
-SHRINK = 0.9
+SHRINK = 0.95
 #: Nodes of up to this many vectors are not split.
-LEAF_ROWS = 128
+LEAF_ROWS = 1024
+#: Below every inner product, but above the mark of rows that are not eligible.
+LOWEST = np.finfo(float).min
 
 
-def cover(points: np.ndarray, members: np.ndarray, least_cosine: float) -> list[np.ndarray]:
-    """Groups of members around centres that lie apart; each group begins with its centre."""
+def cover(points: np.ndarray, members: np.ndarray, least_cosine: float, leaf_rows: int) -> list[np.ndarray]:
+    """Groups of members around centres that lie apart; each group begins with its centre.
+
+    The last ones, no more than a leaf holds, stay together at whatever angle they need.
+    """
     groups = []
-    while len(members):
+    while len(members) > leaf_rows:
         near = points[members] @ points[members[0]] >= least_cosine
         near[0] = True
         groups.append(members[near])
         members = members[~near]
-    return groups
+    return groups + [members] if len(members) else groups
 
 
 class CoverTree:
@@ -46,7 +51,8 @@ class CoverTree:
             setattr(self, name, fields[name])
 
     @classmethod
-    def build(cls, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray) -> CoverTree:
+    def build(cls, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray,
+              leaf_rows: int = LEAF_ROWS) -> CoverTree:
         squares = (vectors**2).sum(axis=1)
         norm = np.sqrt(squares.max())
         points = np.column_stack((vectors, np.sqrt(squares.max() - squares))) / (norm or 1.0)
@@ -55,12 +61,12 @@ class CoverTree:
         while waiting:
             members = waiting.popleft()
             angle = np.arccos(np.clip((points[members] @ points[members[0]]).min(), -1, 1))
-            leaf = len(members) <= LEAF_ROWS or angle < 1e-6  # copies cannot be told apart
+            leaf = len(members) <= leaf_rows or angle < 1e-6  # copies cannot be told apart
             if leaf:
                 spans.append((len(order), len(order) + len(members)))
                 order.extend(members)
             else:
-                groups = cover(points, members, np.cos(SHRINK * angle))
+                groups = cover(points, members, np.cos(SHRINK * angle), leaf_rows)
                 waiting.extend(groups)
                 spans.append((nodes, nodes + len(groups)))
                 nodes += len(groups)
@@ -108,9 +114,9 @@ class CoverTree:
                         heappush(heap, (-upper[child], child))
                     continue
                 if np.isnan(scores[start]):
-                    scores[start:end] = self.vectors[start:end] @ query
+                    scores[start:end] = np.where(eligible[start:end], self.vectors[start:end] @ query, -np.inf)
                 own = scores[start:end]
-                rows = start + np.flatnonzero((own >= least) & (own <= high) & eligible[start:end])
+                rows = start + np.flatnonzero((own >= max(least, LOWEST)) & (own <= high))
                 if len(rows):
                     rows = np.concatenate((best, rows))
                     best = rows[np.lexsort((self.ids[rows], -scores[rows]))[:k]]

@@ -43,7 +43,7 @@ def test_nodes_outside_the_window_stay_closed():
     rng = np.random.default_rng(8)
     centres = rng.normal(size=(60, 16))
     table = np.repeat(centres, 150, axis=0) + 0.01 * rng.normal(size=(9000, 16))
-    tree = CoverTree.from_bytes(CoverTree.build(np.arange(9000), np.zeros(9000), table).to_bytes())
+    tree = CoverTree.from_bytes(CoverTree.build(np.arange(9000), np.zeros(9000), table, leaf_rows=200).to_bytes())
     products = tree.vectors @ table[0]
     lower, upper = tree.bounds(table[0])
     for node in np.flatnonzero(tree.leaves):
