@@ -4,7 +4,7 @@ Normalised vectors are projected on random normal directions; the quantised
 projections of one table make a bucket. Vectors sharing a bucket in any table
 are compared exactly, block by block, and a pair counts only in the first table
 that joins it. The number of projections grows with the number of vectors, so that a
-vector meets about ``UNRELATED`` others by chance in a table of any size; the number of
+vector meets at most ``UNRELATED`` others by chance, however many there are; the number of
 tables follows, so that two vectors at cosine 0.93 miss each other in all of them with
 a probability of about 1 in 10,000, and far less when they are nearer.
 
@@ -30,8 +30,8 @@ from specmart.session import materialize
 WIDTH = 2.5
 #: Chances that two vectors share a cell of one projection, at cosine 0.93 and at a right angle.
 NEAR_SHARE, FAR_SHARE = 0.88, 0.566
-#: Vectors that share a bucket with another one by chance.
-UNRELATED = 400
+#: Vectors that share a bucket with another one by chance, in all tables.
+UNRELATED = 70
 #: Vectors of one part of a bucket; a task compares two parts.
 BLOCK_VECTORS = 10_000
 ROWS_AT_ONCE = 512
@@ -51,10 +51,13 @@ def bucket_keys(vectors: np.ndarray, tables: int, projections: int) -> np.ndarra
     """One 32-bit bucket number per vector (row) and table (column)."""
     rng = np.random.default_rng(vectors.shape[1])
     directions = rng.normal(size=(vectors.shape[1], tables * projections))
-    cells = np.floor(unit(vectors) @ directions / WIDTH + rng.uniform(size=tables * projections))
-    cells = cells.astype(np.int64).reshape(len(vectors), tables, projections)
-    factors = rng.integers(1, 2**62, size=projections) | 1
-    return ((cells * factors).sum(axis=2) >> 32).astype(np.int32)
+    shifts, factors = rng.uniform(size=tables * projections), rng.integers(1, 2**62, size=projections) | 1
+    keys = np.empty((len(vectors), tables), np.int32)
+    for start in range(0, len(vectors), ROWS_AT_ONCE):
+        some = slice(start, start + ROWS_AT_ONCE)
+        cells = np.floor(unit(vectors[some]) @ directions / WIDTH + shifts).astype(np.int64)
+        keys[some] = (cells.reshape(-1, tables, projections) @ factors) >> 32
+    return keys
 
 
 def compare_block(units: np.ndarray, keys: np.ndarray, copies: np.ndarray, part: np.ndarray,
