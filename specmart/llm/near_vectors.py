@@ -31,7 +31,7 @@ WIDTH = 2.5
 #: Chances that two vectors share a cell of one projection, at cosine 0.93 and at a right angle.
 NEAR_SHARE, FAR_SHARE = 0.88, 0.566
 #: Vectors that share a bucket with another one by chance, in all tables.
-UNRELATED = 70
+UNRELATED = 2000
 #: Vectors of one part of a bucket; a task compares two parts.
 BLOCK_VECTORS = 10_000
 ROWS_AT_ONCE = 512
