@@ -85,7 +85,9 @@ def test_similar_documents(docs, texts):
     assert {r["doc_id"]: r["n_shingles"] for r in found} == {i: len(s) for i, s in sets.items()}
 
 
-def test_repeated_lines(docs, texts):
+@pytest.mark.parametrize("nearby", [1, line_dedup.NEARBY])
+def test_repeated_lines(docs, texts, nearby, monkeypatch):
+    monkeypatch.setattr(line_dedup, "NEARBY", nearby)
     earlier, expected = [], set()
     for i, text in texts.items():
         for place, line in enumerate(text.split("\n") if text is not None else []):
