@@ -1,9 +1,12 @@
-"""A star schema over all deliveries whose keys last.
+"""Star schemas over all deliveries: one whose keys last, or one release for each delivery.
 
-Brands and models keep the key they got when they first landed. A load numbers only
+In the first, brands and models keep the key they got when they first landed. A load numbers only
 names that have no key yet, after the largest one given, and adds only lines that are
 not in the fact; so a late snapshot changes no earlier key, loading in steps gives the
 same tables as loading at once, and a rerun adds nothing.
+
+The second numbers every delivery's names anew, as the daily model job does, and keeps
+each release readable, so that report owners see which keys have moved.
 """
 
 from __future__ import annotations
@@ -13,8 +16,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from specmart import fs
 from specmart.operators.modeling import assign_surrogate_key, null_safe_condition
-from specmart.plans.snapshots import all_clean
+from specmart.plans.audits import delivery_order
+from specmart.plans.snapshots import all_clean, clean_all_snapshots
+from specmart.plans.star import build_star
 from specmart.session import new_run_dir
 from specmart.settings import VEHICLE_SPECS, SpecConfig
 from specmart.sinks.releases import Releases
@@ -57,7 +63,44 @@ def load_history(spark: SparkSession, cleaned: DataFrame, folder: str,
     return star
 
 
-# Entry point over a folder of input tables -----------------------------------
+def release_deliveries(spark: SparkSession, cleaned: DataFrame, names: Sequence[str], folder: str) -> Releases:
+    """Release the star schema of each snapshot in ``names``, in that order, unless it has been released."""
+    star = Releases(spark, folder)
+    done = {r[0] for r in star.read_all("delivery").select("source_file").collect()} if star.numbers() else set()
+    for name in names:
+        if name not in done:
+            own = f"tables/{fs.uuid_hex()}"
+            tables = build_star(spark, cleaned.where(F.col("source_file") == name), f"{folder}/{own}")
+            spark.createDataFrame([(name,)], "source_file string").write.parquet(f"{folder}/{own}/delivery.parquet")
+            star.switch({table: [f"{own}/{table}.parquet"] for table in [*tables, "delivery"]})
+    return star
+
+
+def brand_keys_by_release(star: Releases) -> DataFrame:
+    """Every release's brands with their key, the one they had in the release before, and their models and rows."""
+    if not star.numbers():
+        return star.spark.createDataFrame([], "version int, brand string, source_file string, brand_id long, "
+                                              "previous_brand_id long, model_count long, row_count long")
+    brands = star.read_all("dim_brand")
+    before = brands.select((F.col("version") + 1).alias("version"), "brand", F.col("brand_id").alias("previous_brand_id"))
+    rows = star.read_all("fact_vehicle_spec").groupBy("version", "model_id").agg(F.count(F.lit(1)).alias("n"))
+    sizes = (star.read_all("dim_model").join(rows, ["version", "model_id"]).groupBy("version", "brand_id")
+             .agg(F.count(F.lit(1)).alias("model_count"), F.sum("n").alias("row_count")))
+    return (brands.join(star.read_all("delivery"), "version").join(before, ["version", "brand"], "left")
+            .join(sizes, ["version", "brand_id"])
+            .select("version", "brand", "source_file", "brand_id", "previous_brand_id", "model_count", "row_count"))
+
+
+# Entry points over a folder of input tables ----------------------------------
+
+def release_star_versions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Brand keys of all releases; ``out_dir`` keeps those of earlier runs, and only new snapshots are released."""
+    folder = out_dir or new_run_dir(spark, "releases")
+    cleaned = clean_all_snapshots(spark, tables_dir, f"{folder}/cleaned")
+    order = delivery_order(spark, tables_dir).join(cleaned.select("source_file").distinct(), "source_file", "left_semi")
+    names = [r["source_file"] for r in order.orderBy("snapshot_landed_at", "source_file").collect()]  # one row per delivery
+    return brand_keys_by_release(release_deliveries(spark, cleaned, names, folder))
+
 
 def star_history_all_snapshots(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The fact of all snapshots with lasting keys; the keys of an earlier run in ``out_dir`` are kept."""

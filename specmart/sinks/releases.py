@@ -9,8 +9,10 @@ that only grows takes over the folders it had.
 from __future__ import annotations
 
 import json
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from specmart import fs
 from specmart.sinks.files import write_single_text_file
@@ -42,6 +44,15 @@ class Releases:
         folders = self.folders(number).get(name)
         return self.spark.read.parquet(*(f"{self.folder}/{f}" for f in folders)) if folders else None
 
+    def read_all(self, name: str) -> DataFrame:
+        """A table in every release that has it, with the release's number as ``version``."""
+        files = self.spark.read.text([f"{self.folder}/releases/{n}.json" for n in self.numbers()]).select(
+            "_metadata.file_name", "value").collect()
+        found = {int(f.removesuffix(".json")): json.loads(value).get(name) for f, value in files}
+        parts = [self.spark.read.parquet(*(f"{self.folder}/{f}" for f in folders)).select(
+            F.lit(number).alias("version"), "*") for number, folders in sorted(found.items()) if folders]
+        return reduce(DataFrame.unionByName, parts)
+
     def release(self, tables: dict[str, DataFrame], grown: dict[str, DataFrame] | None = None) -> int:
         """Write ``tables`` anew and the rows by which others have ``grown``; then make all of them current."""
         before, number = self.folders(), (self.numbers() or [0])[-1] + 1
@@ -51,6 +62,11 @@ class Releases:
         for name, df in {**tables, **(grown or {})}.items():
             df.write.parquet(f"{self.folder}/{own}/{name}")
             folders[name] = [*(before.get(name, []) if name in (grown or {}) else []), f"{own}/{name}"]
+        return self.switch(folders)
+
+    def switch(self, folders: dict[str, list[str]]) -> int:
+        """Make tables that are already written, in ``folders`` below this one, current together."""
+        number = (self.numbers() or [0])[-1] + 1
         content = self.spark.createDataFrame([(json.dumps(folders),)], "value string")
         write_single_text_file(content, [], f"{self.folder}/releases/{number}.json")
         return number

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import rows_of
-from specmart.plans.history import load_history
+from specmart.plans.history import brand_keys_by_release, load_history, release_deliveries
 from specmart.plans.snapshots import all_clean
 from specmart.sinks.releases import Releases
 
@@ -46,3 +46,22 @@ def test_a_stopped_release_leaves_the_earlier_one(spark, scratch):
     star.release({"a": first.select((F.col("x") + 1).alias("x"))}, {"b": first})
     assert star.read("a").collect()[0][0] == 2 and star.read("b").count() == 2
     assert star.read("a", 1).collect()[0][0] == 1 and star.read("b", 1).count() == 1
+
+
+def test_each_delivery_is_one_release(spark, small_tables, scratch):
+    rows = all_clean(spark, small_tables)
+    nothing = brand_keys_by_release(release_deliveries(spark, rows, [], scratch))
+    assert nothing.count() == 0
+    names = ["ev_specs_v2.parquet", "ev_specs_v1.parquet", "ev_specs_v3.parquet"]
+    star = release_deliveries(spark, rows, names[:2], scratch)
+    early = contents(star, 1), contents(star, 2)
+    star = release_deliveries(spark, rows, names, scratch)  # only the third is new
+    assert star.numbers() == [1, 2, 3] and (contents(star, 1), contents(star, 2)) == early
+    found = brand_keys_by_release(star)
+    assert found.dtypes == nothing.dtypes
+    keys = found.collect()
+    assert {(r["version"], r["source_file"]) for r in keys} == set(enumerate(names, 1))
+    held = {(r["version"], r["brand"]): r["brand_id"] for r in keys}
+    assert all(r["previous_brand_id"] == held.get((r["version"] - 1, r["brand"])) for r in keys)
+    for version, name in enumerate(names, 1):
+        assert sum(r["row_count"] for r in keys if r["version"] == version) == rows.where(F.col("source_file") == name).count()
