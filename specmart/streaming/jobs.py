@@ -9,6 +9,7 @@ none uses a watermark, because late rows must still count.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
@@ -166,14 +167,16 @@ def ingest_raw_drops(spark: SparkSession, source_dir: str, out_dir: str,
         now = seen.where(F.col("batch") <= batch_id).join(
             touched.withColumn("bucket", bucket), ["file_name", "bucket"], "left_semi").select(*batch.columns)
         facts, data = parse_drops(now)
-        status = file_status(facts).cache()
+        # One row per drop, kept so that the status and the landing do not read all lines for it again.
+        facts = facts.persist(StorageLevel.MEMORY_AND_DISK)
+        status = file_status(facts)
         unwritten: list[str] = []
-        if status.where(F.col("status") == "landed").limit(1).count() > 0:
+        if status.where(F.col("status") == "landed").count() > 0:
             staged = StagedDrops(session, data, status, facts, raw_dir)
             unwritten = list(staged.land(raw_dir))
             staged.release()
         log.write(mark_failed(status, unwritten), batch_id)
-        status.unpersist()
+        facts.unpersist()
 
     _drain(lines.writeStream.foreachBatch(land), f"{out_dir}/checkpoint")
     return log.read(spark, STATUS_SCHEMA, "file_name")
