@@ -162,12 +162,15 @@ def snapshot_landing_summary(spark: SparkSession, tables_dir: str,
     current = latest_source_file(rows)
     first = snapshot_first_landing(rows)
     late = F.col("landed_at") > F.col("snapshot_landed_at") + F.expr(f"INTERVAL {late_after}")
-    per_line = rows.join(first, "source_file").groupBy("source_file", "line_no").agg(
-        F.count(F.lit(1)).alias("_rows"), F.count_if(late).alias("_late"),
+    # One group and one long hold 64 neighbouring line numbers, each as a bit. Lines are grouped
+    # where they are read: ``first`` has one row per snapshot, so it goes to them.
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("line_no").bitwiseAND(F.lit(63)).cast("int"))
+    per_stretch = rows.join(F.broadcast(first), "source_file").groupBy("source_file", F.shiftright("line_no", 6).alias("_stretch")).agg(
+        F.bit_or(bit).alias("_lines"), F.count(F.lit(1)).alias("_rows"), F.count_if(late).alias("_late"),
         F.min("landed_at").alias("_first"), F.max("landed_at").alias("_last"))
-    return per_line.groupBy("source_file").agg(
+    return per_stretch.groupBy("source_file").agg(
         F.sum("_rows").cast("long").alias("row_count"),
-        F.count(F.lit(1)).cast("long").alias("distinct_lines"),
+        F.sum(F.bit_count("_lines")).cast("long").alias("distinct_lines"),
         F.min("_first").alias("first_landed_at"),
         F.max("_last").alias("last_landed_at"),
         F.sum("_late").cast("long").alias("late_rows"),

@@ -56,3 +56,13 @@ def test_key_aggregates_stay_hash_based(spark, small_tables):
                raw.malformed_csv_lines(spark, small_tables),
                profiles.brand_model_name_components(spark, small_tables)):
         assert "SortAggregate" not in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_landing_summary_groups_neighbouring_lines(spark, scratch):
+    lines = [*range(1, 6401), 64, 64, 1 << 40, (1 << 40) + 64]  # two repeated, two far off
+    rows = spark.createDataFrame([("a", n) for n in lines] + [("b", 7)], "source_file string, line_no long")
+    rows.selectExpr("*", "timestamp'2026-01-01' as landed_at").write.parquet(f"{scratch}/spec_rows.parquet")
+    found = profiles.snapshot_landing_summary(spark, scratch)
+    got = {r["source_file"]: (r["row_count"], r["distinct_lines"], r["repeated_rows"], r["is_current"]) for r in found.collect()}
+    assert got == {"a": (6404, 6402, 2, False), "b": (1, 1, 0, True)}
+    assert "bit_or" in plan(found)
