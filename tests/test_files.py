@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from specmart.sinks.files import write_text_files
 from specmart.sinks.lake import publish_table
 from specmart.sources.files import (
     normalize_nulls,
@@ -105,3 +106,14 @@ def test_land_raw_and_optional_publish(spark, scratch):
     assert back.collect()[0][0] == "x"
     assert os.path.isdir(f"{scratch}/lake/raw/vehicle_specs/raw_a.parquet")
     assert publish(spark, f"{scratch}/missing", f"{scratch}/lake", "raw", required=False) is None
+
+
+def test_many_text_files_are_written_by_several_tasks(spark, scratch):
+    lines = spark.range(300).selectExpr("cast(id % 150 as string) as name", "-id as line_no", "cast(id as string) as line")
+    write_text_files(lines, "name", "line_no", {str(i): f"{scratch}/out/{i}.txt" for i in range(150)})
+    tracker = spark.sparkContext.statusTracker()
+    job = tracker.getJobInfo(max(tracker.getJobIdsForGroup(None)))
+    assert tracker.getStageInfo(max(job.stageIds)).numTasks == 2
+    for i in range(150):
+        with open(f"{scratch}/out/{i}.txt") as f:
+            assert f.read() == f"{i + 150}\n{i}\n"
