@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from specmart import fs
 from specmart.sinks.files import write_text_files
 from specmart.sinks.lake import publish_table
 from specmart.sources.files import (
@@ -117,3 +118,22 @@ def test_many_text_files_are_written_by_several_tasks(spark, scratch):
     for i in range(150):
         with open(f"{scratch}/out/{i}.txt") as f:
             assert f.read() == f"{i + 150}\n{i}\n"
+
+
+def test_paths_look_up_their_class_once():
+    found = []
+
+    class Package:
+        def __getattr__(self, name):
+            found.append(name)
+            return self
+
+        def __call__(self, path):
+            return path
+
+    class Session:
+        class sparkContext:
+            _jvm = Package()
+
+    assert [fs._jvm_path(Session, path) for path in ("/a", "/b")] == ["/a", "/b"]
+    assert found == ["org", "apache", "hadoop", "fs", "Path"]
