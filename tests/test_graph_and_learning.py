@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from specmart.plans import learning
@@ -69,3 +70,20 @@ def test_imputation_only_fills_missing_ranges(spark, tables):
     raw = spark.read.parquet(f"{tables}/spec_rows.parquet")
     assert keys.join(raw.where(F.col("range_km").isNotNull()), ["source_file", "line_no"], "left_semi") \
         .count() == 0
+
+
+def test_training_rows_of_one_split_are_dealt_evenly(spark, tables, monkeypatch):
+    sizes = []
+
+    class Fitted(Exception):
+        pass
+
+    class Counter:
+        def fit(self, rows):
+            sizes.extend(r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect())
+            raise Fitted
+
+    monkeypatch.setattr(learning, "segment_pipeline", lambda seed: Counter())
+    with pytest.raises(Fitted):
+        learning.segment_classifier(spark, tables)
+    assert max(sizes) * 4 < sum(sizes)
