@@ -1,8 +1,10 @@
 """Corpus operators against plain brute force. All texts and vectors are made up."""
 
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -164,6 +166,35 @@ def test_probabilities_after_a_word_sum_to_one(spark):
     assert pairs[0]["word"] == pairs[1]["before"] and len(pairs) == 3
 
 
+def test_tokens_after_frequent_words_are_spread_and_scored_alike(spark):
+    rng = random.Random(8)
+    texts = [" ".join(rng.choices(["the", "of", "x", "y", f"w{i % 40}"], k=60)) for i in range(120)]
+    rows = spark.createDataFrame([*enumerate(texts), (120, None), (121, "")], "doc_id long, text string")
+    whole, spread = (sorted(backoff_lm.score_texts(rows, F.col("doc_id") % 10 != 0, group_tokens=n).collect())
+                     for n in (1 << 20, 400))
+    counts = Counter(w for i, t in enumerate([*texts, "", ""]) if i % 10 for w in [*t.split(), None])
+    mass = sum(counts.values()) + 0.1 * (len(counts) + 1)
+    for one, other, text in zip(whole, spread, [*texts, "", ""]):
+        assert one[:4] == other[:4] and np.allclose(one[4:], other[4:], rtol=1e-12)
+        assert one["train_tokens"] == sum(counts.values())
+        assert np.isclose(one["base_score"], sum(np.log10((counts[w] + 0.1) / mass) for w in [*text.split(), None]))
+
+
+def test_a_token_takes_few_bytes_when_it_is_dealt_out():
+    rng = np.random.default_rng(6)
+    sizes = np.full(400, 500)
+    tokens = np.minimum(rng.zipf(1.3, 200_000), 50_000)
+    texts = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(tokens * 7**15 % 2**61))
+    batch = pa.record_batch([pa.array(range(400)), pa.array([True] * 400), texts], ["doc", "training", "words"])
+    (block,) = backoff_lm.pack_texts(iter([batch]))
+    words = backoff_lm.unpack(block["words"][0].as_py(), 3, "<u8").astype(np.int64)
+    often = np.sort(words[2])[::-1]
+    dealt = backoff_lm.deal_tokens(
+        {"sizes": sizes, "training": np.full(400, True), "tokens": block["tokens"][0].as_py(),
+         "numbers": np.array([np.arange(1, len(often) + 1), often, often])}, 3, 4, 400, 25_000, lambda own: own + 0.1)
+    assert sum(len(p["tokens"]) + len(p["pairs"]) for p in dealt if p["group"] >= 0) < 10 * len(tokens)
+
+
 def test_vectors(spark):
     rng = np.random.default_rng(3)
     rows = [rng.normal(size=16) for _ in range(150)]
