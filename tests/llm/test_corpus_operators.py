@@ -195,6 +195,22 @@ def test_a_token_takes_few_bytes_when_it_is_dealt_out():
     assert sum(len(p["tokens"]) + len(p["pairs"]) for p in dealt if p["group"] >= 0) < 10 * len(tokens)
 
 
+def test_large_groups_are_counted_in_slices():
+    rng = np.random.default_rng(4)
+    n = 3 * backoff_lm.SLICE_TOKENS
+    word, before, earlier = np.sort(rng.integers(1, 50, n)), rng.integers(0, 500, n), rng.integers(0, 9, n)
+    piece = {"texts": 1, "tokens": backoff_lm.pack([word, word, np.zeros(n), np.ones(n), before, earlier]),
+             "pairs": backoff_lm.pack([np.zeros(0)] * 5)}
+    slices = list(backoff_lm.read_group([piece], 3))
+    assert max(tokens.shape[1] for tokens, _ in slices) < 1.1 * backoff_lm.SLICE_TOKENS
+    found = [[], []]
+    for tokens, pairs in slices:
+        for counts, (_, _, times, _, _) in zip(found, backoff_lm.word_groups(tokens, pairs, 3, lambda own: own)):
+            counts.extend(times)
+    for counts, group in zip(found, (before * 50 + word, (earlier * 500 + before) * 50 + word)):
+        assert sorted(counts) == sorted(np.unique(group, return_counts=True)[1])
+
+
 def test_vectors(spark):
     rng = np.random.default_rng(3)
     rows = [rng.normal(size=16) for _ in range(150)]
